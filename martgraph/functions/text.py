@@ -38,12 +38,15 @@ def canonical_label(col: Column | str, labels: list[str], fallback: Column | Non
     return expr.otherwise(source if fallback is None else fallback)
 
 
-@F.pandas_udf("string")
-def nfkc(values: pd.Series) -> pd.Series:
-    """Unicode NFKC normalisation (Spark has no built-in for it); NULL stays NULL."""
+def _nfkc_series(values: pd.Series) -> pd.Series:
     return values.map(lambda v: unicodedata.normalize("NFKC", v) if isinstance(v, str) else None)
 
 
+def nfkc(col: Column | str) -> Column:
+    """Unicode NFKC normalisation, an Arrow-batched pandas UDF (Spark has no built-in for it)."""
+    return F.pandas_udf(_nfkc_series, "string")(_c(col))
+
+
 def identity_text(col: Column | str) -> Column:
     """NFKC-normalised, trimmed, inner white space collapsed and case-folded text."""
     return fold(nfkc(_c(col)))
