@@ -264,3 +264,40 @@ FROM cur c LEFT JOIN sales s ON s.customer_id = c.customer_id
 WHERE c.partner_id IS NOT NULL
 GROUP BY c.partner_id
 """
+
+
+# ----------------------------------------------------------------------------- approximate reports
+
+# Relative accuracy of percentile_approx: rank error at most 1/ORDER_VALUE_ACCURACY of a group.
+ORDER_VALUE_ACCURACY = 10_000
+
+
+def approx_distinct_customers_by_product(orders: DataFrame, lines: DataFrame,
+                                         rsd: float = 0.02) -> DataFrame:
+    """Estimated distinct buyers per product (HyperLogLog++, mergeable map-side sketches), so the
+    hot products cost a fixed-size sketch per task instead of a shuffle of every buyer."""
+    s = sales(orders, lines, ["customer_id"], ["product_id"])
+    return s.groupBy("product_id").agg(
+        F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("buyers_est"))
+
+
+def approx_order_value_quantiles(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Approximate quartiles of order value (sum of line net amounts) per sales region."""
+    values = (unique_lines(lines, ["order_id", "net_amount"]).groupBy("order_id")
+              .agg(F.sum("net_amount").alias("value")).filter(F.col("value").isNotNull()))
+    o = current_orders(orders, ["region_id"]).join(values, "order_id")
+    q = F.percentile_approx("value", [0.25, 0.5, 0.75], ORDER_VALUE_ACCURACY)
+    return (o.groupBy("region_id").agg(F.count(F.lit(1)).alias("orders"), q.alias("_q"))
+             .select("region_id", "orders",
+                     *[F.col("_q")[i].cast("decimal(20,2)").alias(n)
+                       for i, n in enumerate(["q25", "q50", "q75"])]))
+
+
+def approx_distinct_customers_by_product_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    f = Feeds(spark, base_dir)
+    return approx_distinct_customers_by_product(f.customer_orders, f.order_lines)
+
+
+def approx_order_value_quantiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    f = Feeds(spark, base_dir)
+    return approx_order_value_quantiles(f.customer_orders, f.order_lines)
