@@ -26,7 +26,10 @@ class UpsertStore:
                               T.StructField("applied_at", T.TimestampType())])
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str | list[str],
-                 order_col: str = "updated_at"):
+                 order_col: str = "updated_at", keep: str = "latest"):
+        if keep not in ("latest", "earliest"):
+            raise ValueError("keep must be 'latest' or 'earliest'")
+        self.keep = keep
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
@@ -42,8 +45,9 @@ class UpsertStore:
         return read_or_empty(self.spark, self.data_path, self.schema)
 
     def read(self) -> DataFrame:
-        """The current table: one row per key, its latest accepted version."""
-        return latest_by_key(self.history(), self.keys, self.order_col)
+        """The current table: one row per key, its latest (or earliest) accepted version."""
+        return latest_by_key(self.history(), self.keys, self.order_col,
+                             newest=self.keep == "latest")
 
     def progress(self) -> DataFrame:
         return read_or_empty(self.spark, f"{self.root}/_progress", self._PROGRESS)
@@ -56,16 +60,20 @@ class UpsertStore:
         return self.progress().agg(F.max("max_updated_at")).first()[0]
 
     def merge(self, batch: DataFrame, batch_id: str | None = None) -> None:
-        """Apply one batch: insert new keys, replace older versions, ignore anything not newer."""
+        """Apply one batch: insert new keys, replace older versions, ignore anything not newer
+        (with ``keep='earliest'``: ignore anything not older)."""
         rows = batch.select(*self.schema.names)
-        newest = latest_by_key(rows, self.keys, self.order_col)
+        newest = latest_by_key(rows, self.keys, self.order_col, newest=self.keep == "latest")
         stored = self.history().select(*[F.col(k).alias(f"_s_{k}") for k in self.keys],
                                        F.col(self.order_col).alias("_s_ts"))
         cond = None
         for k in self.keys:
             c = newest[k] == stored[f"_s_{k}"]
             cond = c if cond is None else cond & c
-        cond = cond & (stored["_s_ts"] >= newest[self.order_col])
+        if self.keep == "latest":
+            cond = cond & (stored["_s_ts"] >= newest[self.order_col])
+        else:
+            cond = cond & (stored["_s_ts"] <= newest[self.order_col])
         fresh = newest.join(stored, cond, "left_anti")
         fresh.write.mode("append").parquet(self.data_path)
         top = batch.agg(F.max(self.order_col)).first()[0]
