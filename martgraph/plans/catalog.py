@@ -68,6 +68,28 @@ def catalog_key_names(keys: DataFrame) -> DataFrame:
     return counts.withColumn("link_count", F.col("table_count") * (F.col("table_count") - 1))
 
 
+def key_type_conflicts(columns: DataFrame) -> DataFrame:
+    """Key column names shared by tables under different data types.
+
+    Inference links columns by name alone, so a shared name with several types marks links between
+    incompatible columns. ``conflicting_links`` counts the ordered table pairs whose types differ:
+    k(k-1) minus the pairs within each type, computed from per-type counts without forming pairs.
+    """
+    keys = columns.filter(F.col("column_name").endswith("_id"))
+    per_type = (keys.groupBy("column_name", "data_type")
+                    .agg(F.count_distinct("table_name").alias("_k")))
+    per_name = keys.groupBy("column_name").agg(F.count_distinct("table_name").alias("table_count"))
+    agg = (per_type.groupBy("column_name")
+                   .agg(F.count(F.lit(1)).alias("type_count"),
+                        F.array_sort(F.collect_list("data_type")).alias("data_types"),
+                        F.sum(F.col("_k") * (F.col("_k") - 1)).alias("_same")))
+    return (agg.join(per_name, "column_name")
+               .filter(F.col("type_count") > 1)
+               .select("column_name", "table_count", "type_count", "data_types",
+                       (F.col("table_count") * (F.col("table_count") - 1) - F.col("_same"))
+                       .alias("conflicting_links")))
+
+
 def schema_context(catalog: DataFrame, include_tables: list[str] | None = None) -> DataFrame:
     """One retrieval-ready description per table: ``columns_text`` ('name type' in column order,
     joined by ', ') and ``related_tables``, the sorted other tables sharing a key column name.
@@ -115,6 +137,10 @@ def catalog_key_names_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return catalog_key_names(key_columns(describe_columns(Feeds(spark, base_dir).catalog_columns)))
 
 
+def key_type_conflicts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return key_type_conflicts(describe_columns(Feeds(spark, base_dir).catalog_columns))
+
+
 def schema_context_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return schema_context(Feeds(spark, base_dir).catalog_columns, include_tables=None)
 
@@ -157,6 +183,19 @@ SELECT column_name, count(DISTINCT table_name) AS table_count,
 FROM keys GROUP BY column_name
 """
 
+KEY_TYPE_CONFLICTS_SQL = "WITH " + _COLUMNS_CTE + """,
+k AS (SELECT * FROM described WHERE suffix(column_name, '_id')),
+pairs AS (SELECT a.column_name, count(*) FILTER (WHERE a.data_type <> b.data_type) AS conflicting
+          FROM k a JOIN k b ON a.column_name = b.column_name AND a.table_name <> b.table_name
+          GROUP BY 1)
+SELECT column_name, count(DISTINCT table_name) AS table_count,
+       count(DISTINCT data_type) AS type_count,
+       list_sort(list(DISTINCT data_type)) AS data_types,
+       any_value(pairs.conflicting) AS conflicting_links
+FROM k JOIN pairs USING (column_name)
+GROUP BY column_name HAVING count(DISTINCT data_type) > 1
+"""
+
 SCHEMA_CONTEXT_SQL = "WITH " + _COLUMNS_CTE + """,
 links AS (SELECT DISTINCT a.table_name AS t, b.table_name AS other
           FROM keys a JOIN keys b ON a.column_name = b.column_name

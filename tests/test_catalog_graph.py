@@ -16,6 +16,7 @@ CASES = [
     ("list_tables", catalog.list_tables_job, catalog.LIST_TABLES_SQL),
     ("catalog_key_names", catalog.catalog_key_names_job, catalog.CATALOG_KEY_NAMES_SQL),
     ("schema_context", catalog.schema_context_job, catalog.SCHEMA_CONTEXT_SQL),
+    ("key_type_conflicts", catalog.key_type_conflicts_job, catalog.KEY_TYPE_CONFLICTS_SQL),
     ("schema_graph_vertices", schema_graph.schema_graph_vertices_job,
      schema_graph.SCHEMA_GRAPH_VERTICES_SQL),
     ("build_schema_graph", schema_graph.build_schema_graph_job, schema_graph.BUILD_SCHEMA_GRAPH_SQL),
