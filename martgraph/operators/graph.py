@@ -40,9 +40,10 @@ def match_pattern(vertices: DataFrame, edges: DataFrame, start_label: str,
     return walks
 
 
-def _cut(df: DataFrame, round_no: int, every: int = 4) -> DataFrame:
-    """Checkpoint every few rounds (to the session's checkpoint directory) to cut lineage."""
-    return df.checkpoint(eager=True) if round_no % every == 0 else df.cache()
+def _cut(df: DataFrame, round_no: int, every: int = 8) -> DataFrame:
+    """Checkpoint every few rounds (to the session's checkpoint directory) to cut lineage;
+    cache in between."""
+    return df.checkpoint(eager=False) if round_no % every == 0 else df.cache()
 
 
 def bipartite_components(memberships: DataFrame, node_col: str, group_col: str,
@@ -52,8 +53,9 @@ def bipartite_components(memberships: DataFrame, node_col: str, group_col: str,
     ``memberships`` has one row per (node, group), e.g. (table, key column name). Two nodes are
     linked when they share a group, but the pairs are never materialised: labels propagate
     node -> group -> node, so each round is two linear aggregations even when one group holds a
-    third of all nodes. Returns ``(node, component)`` where component is the smallest node id in
-    the node's component; ``nodes`` adds isolated nodes as components of one.
+    third of all nodes. Each round runs one Spark action, which also counts the changed labels.
+    Returns ``(node, component)`` where component is the smallest node id in the node's component;
+    ``nodes`` adds isolated nodes as components of one.
     """
     m = memberships.select(F.col(node_col).alias("node"), F.col(group_col).alias("grp")).distinct()
     m = m.cache()
@@ -62,16 +64,16 @@ def bipartite_components(memberships: DataFrame, node_col: str, group_col: str,
         all_nodes = all_nodes.unionByName(nodes.select(F.col(node_col).alias("node"))).distinct()
     labels = all_nodes.select("node", F.col("node").alias("label")).cache()
     for round_no in range(1, max_rounds + 1):
-        group_min = (m.join(labels, "node").groupBy("grp").agg(F.min("label").alias("glabel")))
-        proposed = (m.join(group_min, "grp").groupBy("node").agg(F.min("glabel").alias("plabel")))
+        group_min = m.join(labels, "node").groupBy("grp").agg(F.min("label").alias("glabel"))
+        proposed = m.join(group_min, "grp").groupBy("node").agg(F.min("glabel").alias("plabel"))
         updated = (labels.join(proposed, "node", "left")
                          .select("node", F.least("label", F.coalesce("plabel", "label"))
-                                        .alias("label")))
+                                        .alias("label"),
+                                 (F.col("plabel") < F.col("label")).alias("_changed")))
         updated = _cut(updated, round_no)
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "node") \
-                         .filter(F.col("label") != F.col("old")).limit(1).count()
+        changed = updated.agg(F.count_if("_changed")).first()[0]
         labels.unpersist()
-        labels = updated
+        labels = updated.drop("_changed")
         if changed == 0:
             break
     m.unpersist()
@@ -85,23 +87,28 @@ def bipartite_shortest_paths(memberships: DataFrame, node_col: str, group_col: s
     Returns ``(node, hops, path)`` for every reachable node, where ``path`` is the element-wise
     smallest of the shortest node sequences. Each round expands the frontier through groups with
     two aggregations (best path per group, then per new node), so no round materialises the pairs
-    inside a large group.
+    inside a large group; groups already used are never expanded again. One action per round.
     """
     m = memberships.select(F.col(node_col).alias("node"), F.col(group_col).alias("grp")).distinct()
     m = m.cache()
-    reached = m.sparkSession.createDataFrame([(source, 0, [source])],
-                                             "node string, hops int, path array<string>")
+    spark = m.sparkSession
+    reached = spark.createDataFrame([(source, 0, [source])],
+                                    "node string, hops int, path array<string>")
     frontier = reached
+    used_groups = spark.createDataFrame([], "grp string")
     for round_no in range(1, max_rounds + 1):
-        via_group = (frontier.join(m, "node").groupBy("grp").agg(F.min("path").alias("gpath")))
+        via_group = (frontier.join(m, "node").join(used_groups, "grp", "left_anti")
+                             .groupBy("grp").agg(F.min("path").alias("gpath")))
+        via_group = via_group.cache()
         candidates = (via_group.join(m, "grp")
                                .join(reached.select("node"), "node", "left_anti")
                                .groupBy("node").agg(F.min("gpath").alias("prefix")))
-        frontier = candidates.select("node", F.lit(round_no).alias("hops"),
-                                     F.concat("prefix", F.array("node")).alias("path"))
-        frontier = _cut(frontier, round_no)
-        if frontier.limit(1).count() == 0:
+        frontier = _cut(candidates.select("node", F.lit(round_no).alias("hops"),
+                                          F.concat("prefix", F.array("node")).alias("path")),
+                        round_no)
+        if frontier.count() == 0:
             break
+        used_groups = _cut(used_groups.unionByName(via_group.select("grp")), round_no)
         reached = _cut(reached.unionByName(frontier), round_no)
     m.unpersist()
     return reached.withColumnRenamed("node", node_col)

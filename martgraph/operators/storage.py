@@ -53,19 +53,25 @@ class SnapshotTables:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = schemas
+        self._snapshot: int | None = None
 
     _LOG_SCHEMA = T.StructType([T.StructField("snapshot", T.IntegerType()),
                                 T.StructField("committed_at", T.TimestampType())])
 
     def current_snapshot(self) -> int:
-        log = read_or_empty(self.spark, f"{self.root}/_log", self._LOG_SCHEMA)
-        latest = log.agg(F.max("snapshot")).first()[0]
-        return int(latest) if latest is not None else 0
+        """Latest committed snapshot (0 when none). Read from the log once, then tracked by this
+        object's own commits: a store has a single writer."""
+        if self._snapshot is None:
+            log = read_or_empty(self.spark, f"{self.root}/_log", self._LOG_SCHEMA)
+            latest = log.agg(F.max("snapshot")).first()[0]
+            self._snapshot = int(latest) if latest is not None else 0
+        return self._snapshot
 
     def _commit(self, snapshot: int) -> None:
         row = [(snapshot, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
         (self.spark.createDataFrame(row, self._LOG_SCHEMA).coalesce(1)
              .write.mode("append").parquet(f"{self.root}/_log"))
+        self._snapshot = snapshot
 
     def path(self, table: str, snapshot: int | None = None) -> str:
         n = self.current_snapshot() if snapshot is None else snapshot

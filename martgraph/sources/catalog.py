@@ -19,10 +19,15 @@ LISTING_SCHEMA = T.StructType([
     T.StructField("comment", T.StringType()), T.StructField("table_type", T.StringType())])
 
 
-def list_relations(spark: SparkSession, database: str | None = None) -> DataFrame:
-    """Relations of ``database`` (the current one by default), views included: SHOW TABLES."""
+def list_relations(spark: SparkSession, database: str | None = None,
+                   include_temporary: bool = False) -> DataFrame:
+    """Relations of ``database`` (the current one by default), views included: SHOW TABLES.
+
+    SHOW TABLES also lists every temporary view of the session; they are left out unless
+    ``include_temporary`` is set."""
     stmt = "SHOW TABLES" if database is None else f"SHOW TABLES IN `{database}`"
-    return spark.sql(stmt).select(F.col("tableName").alias("table_name"), "isTemporary")
+    df = spark.sql(stmt).select(F.col("tableName").alias("table_name"), "isTemporary")
+    return df if include_temporary else df.filter(~F.col("isTemporary"))
 
 
 def catalog_listing(spark: SparkSession, database: str | None = None,
