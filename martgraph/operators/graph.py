@@ -40,10 +40,40 @@ def match_pattern(vertices: DataFrame, edges: DataFrame, start_label: str,
     return walks
 
 
-def _cut(df: DataFrame, round_no: int, every: int = 8) -> DataFrame:
-    """Checkpoint every few rounds (to the session's checkpoint directory) to cut lineage;
-    cache in between."""
-    return df.checkpoint(eager=False) if round_no % every == 0 else df.cache()
+class RoundState:
+    """Holds the per-round results of an iterative job.
+
+    Results are cached, and every ``every`` rounds checkpointed to the session's checkpoint
+    directory, which truncates their lineage. Caches are released only after a checkpoint round
+    has replaced everything that depends on them: releasing a cache earlier would make Spark
+    re-plan every later result that reads it, recomputing the whole chain of rounds.
+    """
+
+    def __init__(self, every: int = 4):
+        self.every = every
+        self.held: list[DataFrame] = []
+
+    def keep(self, df: DataFrame, round_no: int) -> DataFrame:
+        if round_no % self.every == 0:
+            return df.checkpoint(eager=True)
+        df = df.cache()
+        self.held.append(df)
+        return df
+
+    def end_round(self, round_no: int) -> None:
+        if round_no % self.every == 0:
+            self.release()
+
+    def release(self) -> None:
+        for df in self.held:
+            df.unpersist()
+        self.held = []
+
+    def finish(self, df: DataFrame) -> DataFrame:
+        """Checkpoint the final result, then release every cache."""
+        out = df.checkpoint(eager=True)
+        self.release()
+        return out
 
 
 def bipartite_components(memberships: DataFrame, node_col: str, group_col: str,
@@ -57,12 +87,13 @@ def bipartite_components(memberships: DataFrame, node_col: str, group_col: str,
     Returns ``(node, component)`` where component is the smallest node id in the node's component;
     ``nodes`` adds isolated nodes as components of one.
     """
+    state = RoundState()
     m = memberships.select(F.col(node_col).alias("node"), F.col(group_col).alias("grp")).distinct()
-    m = m.cache()
+    m = m.checkpoint(eager=True)
     all_nodes = m.select("node").distinct()
     if nodes is not None:
         all_nodes = all_nodes.unionByName(nodes.select(F.col(node_col).alias("node"))).distinct()
-    labels = all_nodes.select("node", F.col("node").alias("label")).cache()
+    labels = all_nodes.select("node", F.col("node").alias("label"))
     for round_no in range(1, max_rounds + 1):
         group_min = m.join(labels, "node").groupBy("grp").agg(F.min("label").alias("glabel"))
         proposed = m.join(group_min, "grp").groupBy("node").agg(F.min("glabel").alias("plabel"))
@@ -70,13 +101,13 @@ def bipartite_components(memberships: DataFrame, node_col: str, group_col: str,
                          .select("node", F.least("label", F.coalesce("plabel", "label"))
                                         .alias("label"),
                                  (F.col("plabel") < F.col("label")).alias("_changed")))
-        updated = _cut(updated, round_no)
+        updated = state.keep(updated, round_no)
         changed = updated.agg(F.count_if("_changed")).first()[0]
-        labels.unpersist()
         labels = updated.drop("_changed")
+        state.end_round(round_no)
         if changed == 0:
             break
-    m.unpersist()
+    labels = state.finish(labels)
     return labels.withColumnRenamed("node", node_col).withColumnRenamed("label", "component")
 
 
@@ -87,10 +118,11 @@ def bipartite_shortest_paths(memberships: DataFrame, node_col: str, group_col: s
     Returns ``(node, hops, path)`` for every reachable node, where ``path`` is the element-wise
     smallest of the shortest node sequences. Each round expands the frontier through groups with
     two aggregations (best path per group, then per new node), so no round materialises the pairs
-    inside a large group; groups already used are never expanded again. One action per round.
+    inside a large group; groups already used are never expanded again.
     """
+    state = RoundState()
     m = memberships.select(F.col(node_col).alias("node"), F.col(group_col).alias("grp")).distinct()
-    m = m.cache()
+    m = m.checkpoint(eager=True)
     spark = m.sparkSession
     reached = spark.createDataFrame([(source, 0, [source])],
                                     "node string, hops int, path array<string>")
@@ -99,16 +131,17 @@ def bipartite_shortest_paths(memberships: DataFrame, node_col: str, group_col: s
     for round_no in range(1, max_rounds + 1):
         via_group = (frontier.join(m, "node").join(used_groups, "grp", "left_anti")
                              .groupBy("grp").agg(F.min("path").alias("gpath")))
-        via_group = via_group.cache()
+        via_group = state.keep(via_group, round_no)
         candidates = (via_group.join(m, "grp")
                                .join(reached.select("node"), "node", "left_anti")
                                .groupBy("node").agg(F.min("gpath").alias("prefix")))
-        frontier = _cut(candidates.select("node", F.lit(round_no).alias("hops"),
-                                          F.concat("prefix", F.array("node")).alias("path")),
-                        round_no)
+        frontier = state.keep(candidates.select("node", F.lit(round_no).alias("hops"),
+                                                F.concat("prefix", F.array("node")).alias("path")),
+                              round_no)
         if frontier.count() == 0:
             break
-        used_groups = _cut(used_groups.unionByName(via_group.select("grp")), round_no)
-        reached = _cut(reached.unionByName(frontier), round_no)
-    m.unpersist()
+        used_groups = state.keep(used_groups.unionByName(via_group.select("grp")), round_no)
+        reached = state.keep(reached.unionByName(frontier), round_no)
+        state.end_round(round_no)
+    reached = state.finish(reached)
     return reached.withColumnRenamed("node", node_col)

@@ -24,9 +24,17 @@ def latest_by_key(df: DataFrame, keys: str | list[str], order_col: str = "update
 
 
 def one_per_key(df: DataFrame, key: str | list[str]) -> DataFrame:
-    """One row per key for feeds whose rows with the same key are promised identical copies."""
+    """One row per key for feeds whose rows with the same key are promised identical copies.
+
+    With identical copies, ``distinct()`` over the projected columns keeps exactly one row per key;
+    it runs as a hash aggregation without value buffers, where ``dropDuplicates(key)`` would need a
+    sort-based ``first()`` per column. ``key`` must be among the columns.
+    """
     keys = [key] if isinstance(key, str) else list(key)
-    return df.dropDuplicates(keys)
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"key columns {missing} are not in the frame")
+    return df.distinct()
 
 
 def with_next_version(df: DataFrame, key: str, order_col: str = "updated_at",

@@ -17,7 +17,8 @@ from martgraph.sources.tables import Feeds
 def campaign_performance(responses: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Per campaign: responses, responders, clicks, purchases, responses inside its window and
     conversion (purchases per responder)."""
-    r = responses.dropDuplicates(["response_id"]).select(
+    r = responses.select("response_id", "campaign_id", "customer_id", "response_date",
+                         "response_type").distinct().select(
         "campaign_id", "customer_id", "response_date", fold("response_type").alias("_type"))
     c = campaigns.select("campaign_id", "start_date", "end_date").dropDuplicates(["campaign_id"])
     j = r.join(F.broadcast(c), "campaign_id", "left")
@@ -47,7 +48,8 @@ def campaign_attributed_revenue(responses: DataFrame, orders: DataFrame, lines:
     ``window_days + 1`` days it covers and matched to orders on (customer, day), so a customer with
     many orders and responses never meets all of them pairwise.
     """
-    r = (responses.dropDuplicates(["response_id"]).filter(F.col("response_date").isNotNull())
+    r = (responses.select("campaign_id", "customer_id", "response_date")
+         .filter(F.col("response_date").isNotNull())
          .select("campaign_id", "customer_id", "response_date").distinct()
          .select("campaign_id", "customer_id",
                  F.explode(F.sequence(F.col("response_date"),
@@ -68,7 +70,7 @@ def campaign_segment_targeting(responses: DataFrame, campaigns: DataFrame,
                                customers: DataFrame) -> DataFrame:
     """Per campaign with responses: responders, those in its target segment, those of unknown
     segment, and the on-target share. Segments compare without case, spaces or hyphens."""
-    pairs = responses.dropDuplicates(["response_id"]).select("campaign_id", "customer_id").distinct()
+    pairs = responses.select("campaign_id", "customer_id").distinct()
     seg = (latest_by_key(customers.select("customer_id", "segment", "updated_at"), "customer_id")
            .select("customer_id", squash("segment").alias("_seg")))
     target = (campaigns.select("campaign_id", squash("target_segment").alias("_target"))

@@ -104,10 +104,10 @@ def customer_profile(customers: DataFrame, orders: DataFrame, lines: DataFrame,
     best = Window.partitionBy("customer_id").orderBy(F.col("_n").desc(), F.col("product_id"))
     top = (per_product.withColumn("_k", F.row_number().over(best)).filter("_k = 1")
                       .select("customer_id", F.col("product_id").alias("top_product")))
-    ret = (returns.dropDuplicates(["return_id"]).select("order_line_id")
+    ret = (returns.select("return_id", "order_line_id").distinct()
                   .join(l.select("order_line_id", "customer_id"), "order_line_id")
                   .groupBy("customer_id").agg(F.count(F.lit(1)).alias("_returns")))
-    resp = (responses.dropDuplicates(["response_id"]).groupBy("customer_id")
+    resp = (responses.select("response_id", "customer_id").distinct().groupBy("customer_id")
                      .agg(F.count(F.lit(1)).alias("_responses")))
     j = (cur.join(order_stats, "customer_id", "left").join(revenue, "customer_id", "left")
             .join(ret, "customer_id", "left").join(resp, "customer_id", "left")

@@ -49,7 +49,7 @@ SCD2_COLUMNS = ["customer_id", "customer_name", "segment", "email", "phone", "re
 
 def customer_history(customers: DataFrame) -> DataFrame:
     """One row per distinct customer version with ``valid_from``/``valid_to``/``is_current``."""
-    versions = customers.dropDuplicates(["customer_id", "updated_at"])
+    versions = customers.distinct()
     w = Window.partitionBy("customer_id").orderBy("updated_at")
     return (versions.withColumn("valid_to", F.lead("updated_at").over(w))
                     .select(*SCD2_COLUMNS, F.col("updated_at").alias("valid_from"), "valid_to",

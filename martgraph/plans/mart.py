@@ -7,8 +7,9 @@ registers the tables and the three relationship views in the session. A rerun wr
 snapshot and re-points the views, so it replaces rather than appends.
 
 ``rebuild_demo_mart`` recreates the demonstration mart inside a catalog database: drop tables
-children first, create them with their declared types, load master rows, generate the five
-transaction tables from the stored tables, and define the relationship views.
+children first, create them with their declared types (as external tables in a fresh folder, so a
+drop never deletes files), load master rows, generate the five transaction tables from the stored
+tables, and define the relationship views.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from martgraph.functions.keys import TWO_POW_32
 from martgraph.plans import generate
 from martgraph.plans.sales import customer_product, product_competitor, product_region
 from martgraph.session import new_run_dir
+from martgraph.sources.catalog import create_table
 from martgraph.sources.schemas import (DECLARED_FOREIGN_KEYS, MART_FEEDS, NOT_NULL_COLUMNS,
                                        mart_schema)
 from martgraph.sources.tables import Feeds
@@ -94,13 +96,6 @@ def load_sales_mart(spark: SparkSession, feeds: Feeds, out_dir: str) -> DataFram
     return reduce(DataFrame.unionByName, summary)
 
 
-def _ddl(table: str) -> str:
-    cols = []
-    for f in mart_schema(table).fields:
-        cols.append(f"`{f.name}` {f.dataType.simpleString()}" + ("" if f.nullable else " NOT NULL"))
-    return ", ".join(cols)
-
-
 def _keyed_sql(seed: int, draw: str, key_sql: str) -> str:
     """SQL form of the keyed uniform draw of ``martgraph.functions.keys``."""
     return (f"(CAST(conv(substring(md5(concat_ws(':', '{seed}', '{draw}', {key_sql})), 1, 8), "
@@ -117,8 +112,10 @@ def rebuild_demo_mart(spark: SparkSession, feeds: Feeds, database: str,
         spark.sql(f"DROP VIEW IF EXISTS {db}.{view}")
     for table in DROP_ORDER:
         spark.sql(f"DROP TABLE IF EXISTS {db}.{table}")
+    # Fresh external locations: the drops above only remove catalog entries, never files.
+    location = new_run_dir(spark, "demo_mart_tables")
     for table in LOAD_ORDER:
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.{table} ({_ddl(table)}) USING parquet")
+        create_table(spark, f"{db}.{table}", mart_schema(table), location=f"{location}/{table}")
 
     def stored(table: str) -> DataFrame:
         return spark.table(f"{database}.{table}")

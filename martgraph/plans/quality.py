@@ -159,8 +159,7 @@ def quarantine_invalid_order_lines(lines: DataFrame, orders: DataFrame, products
 
 def suspicious_refunds(returns: DataFrame, lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Returns that refund more than the line's net amount, precede the order, or name no line."""
-    r = returns.dropDuplicates(["return_id"]).select("return_id", "order_line_id", "return_date",
-                                                     "refund_amount")
+    r = returns.select("return_id", "order_line_id", "return_date", "refund_amount").distinct()
     l = unique_lines(lines, ["order_id", "net_amount"]).withColumn("_line", F.lit(True))
     o = current_orders(orders, ["order_date"])
     j = r.join(l, "order_line_id", "left").join(o, "order_id", "left")

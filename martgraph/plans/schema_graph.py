@@ -36,33 +36,61 @@ def column_id(table, column):
                     F.lit(":"), column)
 
 
-def schema_vertices(catalog: DataFrame) -> DataFrame:
-    """One Table node per table name (views included) and one Column node per table column."""
-    tables = catalog.select("table_name").distinct().select(
+def _listed_columns(catalog: DataFrame) -> DataFrame:
+    """Distinct (table_name, column_name) of real columns (header rows left out)."""
+    return (catalog.filter(~F.col("column_name").startswith("#"))
+                   .select("table_name", "column_name").distinct())
+
+
+def table_nodes(catalog: DataFrame) -> DataFrame:
+    """One Table node per table name, views included."""
+    return catalog.select("table_name").distinct().select(
         table_id(F.col("table_name")).alias("id"), F.lit("Table").alias("label"),
         F.col("table_name").alias("name"), F.lit(None).cast("string").alias("table_name"))
-    cols = (catalog.filter(~F.col("column_name").startswith("#"))
-                   .select("table_name", "column_name").distinct()
-                   .select(column_id(F.col("table_name"), F.col("column_name")).alias("id"),
-                           F.lit("Column").alias("label"), F.col("column_name").alias("name"),
-                           "table_name"))
-    return tables.unionByName(cols)
+
+
+def column_nodes(catalog: DataFrame) -> DataFrame:
+    """One Column node per (table, column); a name repeated in one table counts once."""
+    return _listed_columns(catalog).select(
+        column_id(F.col("table_name"), F.col("column_name")).alias("id"),
+        F.lit("Column").alias("label"), F.col("column_name").alias("name"), "table_name")
+
+
+def has_column_edges(catalog: DataFrame) -> DataFrame:
+    """HAS_COLUMN from each Table node to each of its Column nodes."""
+    return _listed_columns(catalog).select(
+        table_id(F.col("table_name")).alias("src"),
+        column_id(F.col("table_name"), F.col("column_name")).alias("dst"),
+        F.lit("HAS_COLUMN").alias("relationship"),
+        F.lit(None).cast("string").alias("fk_column"),
+        F.lit(None).cast("string").alias("pk_column"))
+
+
+def foreign_key_edges(catalog: DataFrame) -> DataFrame:
+    """FOREIGN_KEY between Table nodes for every inferred link, one per shared key name and
+    direction."""
+    links = infer_foreign_keys(key_columns(describe_columns(catalog)))
+    return links.select(table_id(F.col("fk_table")).alias("src"),
+                        table_id(F.col("pk_table")).alias("dst"),
+                        F.lit("FOREIGN_KEY").alias("relationship"), "fk_column", "pk_column")
+
+
+def schema_vertices(catalog: DataFrame) -> DataFrame:
+    """One Table node per table name (views included) and one Column node per table column."""
+    return table_nodes(catalog).unionByName(column_nodes(catalog))
 
 
 def schema_edges(catalog: DataFrame) -> DataFrame:
     """HAS_COLUMN from each table to its columns and FOREIGN_KEY for every inferred link."""
-    has_column = (catalog.filter(~F.col("column_name").startswith("#"))
-                         .select("table_name", "column_name").distinct()
-                         .select(table_id(F.col("table_name")).alias("src"),
-                                 column_id(F.col("table_name"), F.col("column_name")).alias("dst"),
-                                 F.lit("HAS_COLUMN").alias("relationship"),
-                                 F.lit(None).cast("string").alias("fk_column"),
-                                 F.lit(None).cast("string").alias("pk_column")))
-    links = infer_foreign_keys(key_columns(describe_columns(catalog)))
-    foreign = links.select(table_id(F.col("fk_table")).alias("src"),
-                           table_id(F.col("pk_table")).alias("dst"),
-                           F.lit("FOREIGN_KEY").alias("relationship"), "fk_column", "pk_column")
-    return has_column.unionByName(foreign)
+    return has_column_edges(catalog).unionByName(foreign_key_edges(catalog))
+
+
+def match_endpoints(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+    """Edges whose source and destination both exist among ``vertices`` (two semi joins)."""
+    ids = vertices.select("id")
+    return (edges.join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
+                 .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi")
+                 .select(*EDGE_SCHEMA.names))
 
 
 class SchemaGraphStore:
@@ -80,10 +108,7 @@ class SchemaGraphStore:
     def upsert(self, vertices: DataFrame, edges: DataFrame) -> None:
         """Insert absent vertices, then absent edges (an edge is kept only if both ends exist)."""
         self.tables.insert_missing("vertices", vertices, VERTEX_KEY)
-        stored = self.vertices().select("id")
-        matched = (edges.join(stored.withColumnRenamed("id", "src"), "src", "left_semi")
-                        .join(stored.withColumnRenamed("id", "dst"), "dst", "left_semi"))
-        self.tables.insert_missing("edges", matched, EDGE_KEY)
+        self.tables.insert_missing("edges", match_endpoints(edges, self.vertices()), EDGE_KEY)
 
     def detach_delete(self, removed_ids: DataFrame) -> None:
         """Remove the given vertices and every edge touching them, as a new snapshot."""
@@ -102,12 +127,11 @@ def build_schema_graph(spark: SparkSession, catalog: DataFrame, root: str) -> Sc
     return store
 
 
-def table_nodes(vertices: DataFrame, tables: DataFrame) -> DataFrame:
+def nodes_of_tables(vertices: DataFrame, tables: DataFrame) -> DataFrame:
     """Ids of the Table nodes of ``tables`` and of all Column nodes of those tables."""
     names = tables.select(F.col("table_name").alias("_t")).distinct()
-    return vertices.join(names, F.coalesce(vertices["table_name"], vertices["name"]) == names["_t"],
-                         "left_semi").filter(
-        (F.col("label") == "Column") | ((F.col("label") == "Table"))).select("id")
+    owner = F.when(F.col("label") == "Table", F.col("name")).otherwise(F.col("table_name"))
+    return vertices.join(names, owner == names["_t"], "left_semi").select("id")
 
 
 def sample_nodes(vertices: DataFrame, n: int = 5) -> DataFrame:
@@ -159,7 +183,7 @@ def detach_delete_job(spark: SparkSession, base_dir: str) -> DataFrame:
     catalog = Feeds(spark, base_dir).catalog_columns
     store = build_schema_graph(spark, catalog, new_run_dir(spark, "schema_graph"))
     views = catalog.filter(F.col("table_type") == "VIEW").select("table_name")
-    store.detach_delete(table_nodes(store.vertices(), views))
+    store.detach_delete(nodes_of_tables(store.vertices(), views))
     return store.edges()
 
 

@@ -55,12 +55,19 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
                       for c, f in zip(df.columns, schema.fields)])
 
 
-def create_table(spark: SparkSession, name: str, schema: T.StructType,
-                 fmt: str = "parquet") -> None:
-    """Create ``name`` with the declared columns unless it exists."""
+def create_table(spark: SparkSession, name: str, schema: T.StructType, fmt: str = "parquet",
+                 location: str | None = None) -> None:
+    """Create ``name`` with the declared columns unless it exists.
+
+    The table's files live at ``location`` (by default a fresh folder of this run under the shared
+    checkpoint folder), so dropping the table later removes it from the catalog only and never
+    deletes data.
+    """
+    from martgraph.session import new_run_dir
+    where = location or f"{new_run_dir(spark, 'tables')}/{name.split('.')[-1]}"
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" + ("" if f.nullable else " NOT NULL")
                      for f in schema.fields)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING {fmt}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING {fmt} LOCATION '{where}'")
 
 
 def insert_rows(spark: SparkSession, name: str, rows: list[tuple]) -> None:
@@ -85,7 +92,8 @@ def insert_query(df: DataFrame, name: str) -> None:
 
 
 def drop_tables(spark: SparkSession, names: list[str]) -> None:
-    """Drop each table if it exists, in the order given (children before parents)."""
+    """Drop each table if it exists, in the order given (children before parents). Tables made by
+    ``create_table`` are external, so only their catalog entries go."""
     for name in names:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 

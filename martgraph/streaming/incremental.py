@@ -38,7 +38,7 @@ class IncrementalLineLoad:
     def apply(self, increment: int, rows: DataFrame, upper_bound) -> None:
         """Append the increment's unseen lines, then record the increment as completed."""
         stored = self.table().select(F.col("order_line_id").alias("_stored"))
-        fresh = (rows.select(*self.schema.names).dropDuplicates(["order_line_id"])
+        fresh = (rows.select(*self.schema.names).distinct()
                      .join(stored, F.col("order_line_id") == F.col("_stored"), "left_anti"))
         fresh.write.mode("append").parquet(f"{self.root}/order_lines")
         record = [(increment, upper_bound, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]

@@ -77,7 +77,7 @@ def test_detach_delete_leaves_no_dangling_edges(spark, sf01):
     cat = spark.read.parquet(f"{sf01}/catalog_columns.parquet")
     store = schema_graph.build_schema_graph(spark, cat, new_run_dir(spark, "test_graph"))
     views = cat.filter(F.col("table_type") == "VIEW").select("table_name")
-    store.detach_delete(schema_graph.table_nodes(store.vertices(), views))
+    store.detach_delete(schema_graph.nodes_of_tables(store.vertices(), views))
     ids = store.vertices().select("id")
     edges = store.edges()
     assert edges.join(ids.withColumnRenamed("id", "src"), "src", "left_anti").count() == 0
