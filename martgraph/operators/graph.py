@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from martgraph.session import checkpoint
+
 
 def detach_delete(vertices: DataFrame, edges: DataFrame, removed_ids: DataFrame
                   ) -> tuple[DataFrame, DataFrame]:
@@ -44,9 +46,11 @@ class RoundState:
     """Holds the per-round results of an iterative job.
 
     Results are cached, and every ``every`` rounds checkpointed to the session's checkpoint
-    directory, which truncates their lineage. Caches are released only after a checkpoint round
-    has replaced everything that depends on them: releasing a cache earlier would make Spark
-    re-plan every later result that reads it, recomputing the whole chain of rounds.
+    directory, which truncates their lineage and their logical plans (a round that reads the
+    previous result twice doubles the plan, so plans must be cut every few rounds even when the data
+    is cached). Caches are released only after a checkpoint round has replaced everything that
+    depends on them: releasing a cache earlier would make Spark re-plan every later result that
+    reads it, recomputing the whole chain of rounds.
     """
 
     def __init__(self, every: int = 4):
@@ -55,7 +59,7 @@ class RoundState:
 
     def keep(self, df: DataFrame, round_no: int) -> DataFrame:
         if round_no % self.every == 0:
-            return df.checkpoint(eager=True)
+            return checkpoint(df)
         df = df.cache()
         self.held.append(df)
         return df
@@ -71,7 +75,7 @@ class RoundState:
 
     def finish(self, df: DataFrame) -> DataFrame:
         """Checkpoint the final result, then release every cache."""
-        out = df.checkpoint(eager=True)
+        out = checkpoint(df)
         self.release()
         return out
 
@@ -89,7 +93,7 @@ def bipartite_components(memberships: DataFrame, node_col: str, group_col: str,
     """
     state = RoundState()
     m = memberships.select(F.col(node_col).alias("node"), F.col(group_col).alias("grp")).distinct()
-    m = m.checkpoint(eager=True)
+    m = checkpoint(m)
     all_nodes = m.select("node").distinct()
     if nodes is not None:
         all_nodes = all_nodes.unionByName(nodes.select(F.col(node_col).alias("node"))).distinct()
@@ -122,7 +126,7 @@ def bipartite_shortest_paths(memberships: DataFrame, node_col: str, group_col: s
     """
     state = RoundState()
     m = memberships.select(F.col(node_col).alias("node"), F.col(group_col).alias("grp")).distinct()
-    m = m.checkpoint(eager=True)
+    m = checkpoint(m)
     spark = m.sparkSession
     reached = spark.createDataFrame([(source, 0, [source])],
                                     "node string, hops int, path array<string>")

@@ -78,14 +78,11 @@ def load_sales_mart(spark: SparkSession, feeds: Feeds, out_dir: str) -> DataFram
         (cur.filter(F.size("_failed") > 0).select(*mart_schema(table).names,
                                                   F.col("_failed").alias("failed_rules"))
             .write.parquet(f"{out_dir}/quarantine/{table}"))
+        counts = cur.agg(F.count_if(F.size("_failed") == 0).alias("loaded"),
+                         F.count_if(F.size("_failed") > 0).alias("quarantined")).first()
+        summary.append((table, feed.count(), counts["loaded"], counts["quarantined"]))
         cur.unpersist()
         loaded[table] = spark.read.schema(mart_schema(table)).parquet(path)
-        quarantined = spark.read.parquet(f"{out_dir}/quarantine/{table}")
-        summary.append(feed.agg(F.count(F.lit(1)).alias("rows_read"))
-                       .crossJoin(loaded[table].agg(F.count(F.lit(1)).alias("rows_loaded")))
-                       .crossJoin(quarantined.agg(F.count(F.lit(1)).alias("rows_quarantined")))
-                       .select(F.lit(table).alias("table_name"), "rows_read", "rows_loaded",
-                               "rows_quarantined"))
     for table, df in loaded.items():
         df.createOrReplaceTempView(table)
     orders_v = loaded["orders"].withColumn("updated_at", F.lit(None).cast("timestamp"))
@@ -93,7 +90,8 @@ def load_sales_mart(spark: SparkSession, feeds: Feeds, out_dir: str) -> DataFram
     product_region(orders_v, loaded["order_lines"]).createOrReplaceTempView("product_region")
     product_competitor(loaded["products"], loaded["competitors"], seed=0) \
         .createOrReplaceTempView("product_competitor")
-    return reduce(DataFrame.unionByName, summary)
+    return spark.createDataFrame(summary, "table_name string, rows_read bigint, rows_loaded bigint, "
+                                          "rows_quarantined bigint")
 
 
 def _keyed_sql(seed: int, draw: str, key_sql: str) -> str:

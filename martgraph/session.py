@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and partition counts at run
 # time, splits skewed shuffle partitions, and all date arithmetic is done in UTC.
@@ -47,3 +47,9 @@ def storage_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job; runs never share or clear each other's files."""
     return f"{storage_root(spark)}/martgraph/{job}/{uuid.uuid4().hex}"
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Reliable, eager checkpoint of ``df`` into the shared checkpoint folder (set if missing)."""
+    storage_root(df.sparkSession)
+    return df.checkpoint(eager=True)
