@@ -138,3 +138,16 @@ def test_components_and_join_paths_against_brute_force(spark, sf01, odd):
         got = {r[0]: (r[1], list(r[2]))
                for r in schema_graph.schema_join_path(cat, source, None).collect()}
         assert got == {t: (len(p) - 1, p) for t, p in best.items()}
+
+
+def test_schema_context_filters_descriptions_not_links(spark):
+    cat = _catalog(spark, [("a", 1, "customer_id"), ("a", 2, "name"), ("b", 1, "customer_id"),
+                           ("c", 1, "other")])
+    everything = {r.table_name: (r.columns_text, list(r.related_tables))
+                  for r in catalog.schema_context(cat, None).collect()}
+    assert everything == {"a": ("customer_id string, name string", ["b"]),
+                          "b": ("customer_id string", ["a"]), "c": ("other string", [])}
+    assert {r.table_name for r in catalog.schema_context(cat, []).collect()} == {"a", "b", "c"}
+    only_a = {r.table_name: list(r.related_tables)
+              for r in catalog.schema_context(cat, ["a"]).collect()}
+    assert only_a == {"a": ["b"]}

@@ -30,3 +30,17 @@ def test_matches_reference_sql(spark, sf01, odd, name, job, sql):
 
 def test_not_null_report_has_all_21_columns(spark, sf01):
     assert quality.check_not_null_job(spark, sf01).count() == 21
+
+
+def test_golden_orphan_line_only(spark):
+    from decimal import Decimal
+
+    from martgraph.operators.constraints import check_foreign_key
+    orders = spark.createDataFrame([("O1",), ("O2",), ("O3",), ("O4",), ("O5",)], "order_id string")
+    lines = spark.createDataFrame(
+        [("L1", "O1", Decimal("20.00")), ("L2", "O1", Decimal("29.50")), ("L6", "O9", None),
+         ("L6", "O9", None), ("L7", None, None)],
+        "order_line_id string, order_id string, net_amount decimal(10,2)")
+    got = [r.order_line_id for r in quality.orphan_order_lines(lines, orders).collect()]
+    assert got == ["L6"]
+    assert check_foreign_key(lines, orders, "order_id").count() == 2
