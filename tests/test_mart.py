@@ -47,3 +47,23 @@ def test_demo_rebuild_twice_gives_same_contents(spark, sf001):
     assert spark.table(f"{database}.order_lines").join(stored_orders, "order_id",
                                                        "left_anti").count() == 0
     assert spark.table(f"{database}.product_competitor").agg(F.max("overlap_score")).first()[0] <= 100
+
+
+def test_schema_graph_of_the_live_demo_mart(spark, sf001):
+    from martgraph.plans import schema_graph
+    from martgraph.plans.catalog import describe_columns, infer_foreign_keys, key_columns
+    from martgraph.sources.catalog import catalog_listing
+    database = f"t_graph_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE `{database}` LOCATION '{new_run_dir(spark, 'demo')}'")
+    mart.rebuild_demo_mart(spark, Feeds(spark, sf001), database).collect()
+    listing = catalog_listing(spark, database).cache()
+    tables_only = listing.filter(F.col("table_type") != "VIEW")
+    keys = key_columns(describe_columns(tables_only))
+    assert describe_columns(tables_only).count() == 58 and keys.count() == 23
+    assert infer_foreign_keys(keys).count() == 26
+    vertices = schema_graph.schema_vertices(listing)
+    edges = schema_graph.schema_edges(listing)
+    assert vertices.filter("label = 'Table'").count() == 14
+    assert vertices.count() == 84
+    assert edges.filter("relationship = 'FOREIGN_KEY'").count() == 58
+    assert edges.count() == 128
