@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martgraph.llm.components import components
-from martgraph.llm.frames import read_documents, stored
+from martgraph.llm.frames import read_documents, stored, stored_for_now
 from martgraph.llm.words import mix, shingle_sets, text_slices, words_of
 
 #: Two sets are similar when 100 * overlap >= SIMILARITY * union.
@@ -32,6 +32,9 @@ ORDERED_SHINGLES = 1 << 19
 #: Texts of one task that must hold a shingle before it can count as frequent.
 FREQUENT_IN_TASK = 4
 
+#: Bits of the filter that picks the texts whose sets are compared. A full filter only lets more pass.
+FILTER_BITS = 1 << 24
+
 WHOLE_SET, COPY = -1, -2
 
 
@@ -117,20 +120,38 @@ def _similar(overlap: Column, size_a: Column, size_b: Column) -> Column:
 def _overlaps(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """Add the exact ``overlap`` of the two sets to each of ``pairs`` (a, b, …)."""
 
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    words = (pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).select(bit.alias("bit"))
+             .groupBy(F.shiftright("bit", 6).alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits")).toPandas())
+    needed = np.zeros(FILTER_BITS // 64, np.int64)
+    needed[words["word"].to_numpy(np.int64)] = words["bits"]
+    shared = docs.sparkSession.sparkContext.broadcast(needed)
+
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, rows, hashes in _sets(batch):
+            bits = batch["bit"].to_numpy()
+            use = (shared.value[bits >> 6] >> (bits & 63)) & 1 == 1
+            for ids, rows, hashes in _sets(batch.filter(pa.array(use))):
                 ends = np.append(0, np.cumsum(np.bincount(rows, minlength=len(ids)))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids), pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes.view(np.int64)))],
                     names=["doc_id", "members"])
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi")
-                  .mapInArrow(build, "doc_id long, members array<long>"), "shingle_sets")
-    return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("members").alias("in_a")), "a")
+    sets = docs.select("doc_id", "text", bit.alias("bit")).mapInArrow(build, "doc_id long, members array<long>")
+    with stored_for_now(sets, "shingle_sets") as sets:
+        return stored(
+            pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("members").alias("in_a")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("members").alias("in_b")), "b")
-            .withColumn("overlap", F.size(F.array_intersect("in_a", "in_b"))).drop("in_a", "in_b"))
+            .withColumn("overlap", F.size(F.array_intersect("in_a", "in_b"))).drop("in_a", "in_b"), "overlaps")
+
+
+def _within_reach(size_a: Column, place_a: Column, size_b: Column, place_b: Column) -> Column:
+    """Whether two sets can be similar if an entry of these places is the first that they share.
+
+    Each pair of similar sets passes at its first common entry; at later ones it need not.
+    """
+    return _similar(F.least(size_a - place_a, size_b - place_b), size_a, size_b)
 
 
 def similar_texts(docs: DataFrame) -> DataFrame:
@@ -145,7 +166,8 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     of_list = Window.partitionBy("token")
     entries = stored(
         _index_entries(docs)
-        .withColumn("first", F.min(F.when(F.col("place") >= WHOLE_SET, F.struct("doc_id", "size"))).over(of_list))
+        .withColumn("first", F.min(F.when(F.col("place") >= WHOLE_SET, F.struct("doc_id", "size", "place")))
+                    .over(of_list))
         .withColumn("last", F.max("doc_id").over(of_list))
         .filter((F.col("place") < 0) | (F.col("first.doc_id") < F.col("last"))), "shingle_index")
     texts = entries.filter("place < 0")
@@ -156,11 +178,11 @@ def similar_texts(docs: DataFrame) -> DataFrame:
               .filter("a <> b"))
     lists = entries.filter("place >= 0")
 
-    to_hub = (lists.select(F.col("doc_id").alias("a"), F.col("first.doc_id").alias("b"),
-                           F.col("size").alias("size_a"), F.col("first.size").alias("size_b"))
-              .filter("a <> b")
-              .filter(_similar(F.least("size_a", "size_b"), F.col("size_a"), F.col("size_b"))).distinct())
-    answers = stored(_overlaps(docs, stored(to_hub, "hub_pairs")), "hub_answers")
+    to_hub = (lists.filter(F.col("doc_id") != F.col("first.doc_id"))
+              .filter(_within_reach(F.col("size"), F.col("place"), F.col("first.size"), F.col("first.place")))
+              .select(F.col("doc_id").alias("a"), F.col("first.doc_id").alias("b"),
+                      F.col("size").alias("size_a"), F.col("first.size").alias("size_b")).distinct())
+    answers = _overlaps(docs, stored(to_hub, "hub_pairs"))
     links = (answers.filter(_similar(F.col("overlap"), F.col("size_a"), F.col("size_b")))
              .select("a", "b").unionByName(copies))
     links = stored(links, "similar_links")
@@ -176,16 +198,13 @@ def similar_texts(docs: DataFrame) -> DataFrame:
         answers.select(F.col("a").alias("doc_id"), F.col("b").alias("hub"), "overlap"),
         ["doc_id", "hub"], "left"), "open_lists")
     a, b = placed.alias("a"), placed.alias("b")
-    possible = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
     by_hub = F.when(F.col("a.overlap").isNotNull() & F.col("b.overlap").isNotNull(),
                     F.least("a.overlap", "b.overlap")
                     + F.least(F.col("a.size") - F.col("a.overlap"), F.col("b.size") - F.col("b.overlap")))
-    # the pair's first common entry bounds the overlap; a later one only bounds it from above less
     others = (a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.doc_id") > F.col("b.doc_id"))
                      & (F.col("a.component") != F.col("b.component"))
                      & (F.col("b.doc_id") != F.col("b.hub"))
-                     & _similar(F.least("a.size", "b.size"), F.col("a.size"), F.col("b.size"))
-                     & _similar(possible + F.least("a.place", "b.place"), F.col("a.size"), F.col("b.size"))
+                     & _within_reach(F.col("a.size"), F.col("a.place"), F.col("b.size"), F.col("b.place"))
                      & F.coalesce(_similar(by_hub, F.col("a.size"), F.col("b.size")), F.lit(True)))
               .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"),
                       F.col("a.size").alias("size_a"), F.col("b.size").alias("size_b")).distinct())
