@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martgraph.llm.bitmaps import key_filter, passes_filter
 from martgraph.llm.components import components
 from martgraph.llm.frames import read_documents, stored, stored_for_now
 from martgraph.llm.words import mix, shingle_sets, text_slices, words_of
@@ -32,8 +33,6 @@ ORDERED_SHINGLES = 1 << 19
 #: Texts of one task that must hold a shingle before it can count as frequent.
 FREQUENT_IN_TASK = 4
 
-#: Bits of the filter that picks the texts whose sets are compared. A full filter only lets more pass.
-FILTER_BITS = 1 << 24
 
 WHOLE_SET, COPY = -1, -2
 
@@ -120,25 +119,21 @@ def _similar(overlap: Column, size_a: Column, size_b: Column) -> Column:
 def _overlaps(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """Add the exact ``overlap`` of the two sets to each of ``pairs`` (a, b, …)."""
 
-    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
-    words = (pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).select(bit.alias("bit"))
-             .groupBy(F.shiftright("bit", 6).alias("word"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits")).toPandas())
-    needed = np.zeros(FILTER_BITS // 64, np.int64)
-    needed[words["word"].to_numpy(np.int64)] = words["bits"]
-    shared = docs.sparkSession.sparkContext.broadcast(needed)
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    needed = docs.sparkSession.sparkContext.broadcast(
+        key_filter(ids.select(F.xxhash64("doc_id").alias("key"))))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = batch["bit"].to_numpy()
-            use = (shared.value[bits >> 6] >> (bits & 63)) & 1 == 1
+            use = passes_filter(needed.value, batch["key"].to_numpy())
             for ids, rows, hashes in _sets(batch.filter(pa.array(use))):
                 ends = np.append(0, np.cumsum(np.bincount(rows, minlength=len(ids)))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids), pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes.view(np.int64)))],
                     names=["doc_id", "members"])
 
-    sets = docs.select("doc_id", "text", bit.alias("bit")).mapInArrow(build, "doc_id long, members array<long>")
+    sets = (docs.select("doc_id", "text", F.xxhash64("doc_id").alias("key"))
+            .mapInArrow(build, "doc_id long, members array<long>"))
     with stored_for_now(sets, "shingle_sets") as sets:
         return stored(
             pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("members").alias("in_a")), "a")

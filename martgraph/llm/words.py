@@ -81,7 +81,7 @@ class TextSlice:
 
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[TextSlice]:
-    """Cut a string column into runs of rows of about ``limit`` bytes; null texts become empty.
+    """Cut a string or binary column into runs of rows of about ``limit`` bytes; null texts become empty.
 
     A text is never cut, so a longer one makes a slice of its own.
     """
@@ -89,7 +89,8 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[TextSlice
         texts = texts.combine_chunks()
     if texts.null_count:
         texts = texts.fill_null("")
-    width = np.int64 if pa.types.is_large_string(texts.type) else np.int32
+    wide = pa.types.is_large_string(texts.type) or pa.types.is_large_binary(texts.type)
+    width = np.int64 if wide else np.int32
     _, places, content = texts.buffers()
     if not len(texts):
         return
