@@ -47,9 +47,14 @@ def nfkc(col: Column | str) -> Column:
     return F.pandas_udf(_nfkc_series, "string")(_c(col))
 
 
+def _casefold_series(values: pd.Series) -> pd.Series:
+    return values.map(lambda v: unicodedata.normalize("NFKC", v).casefold()
+                      if isinstance(v, str) else None)
+
+
 def identity_text(col: Column | str) -> Column:
     """NFKC-normalised, trimmed, inner white space collapsed and case-folded text."""
-    return fold(nfkc(_c(col)))
+    return fold(F.pandas_udf(_casefold_series, "string")(_c(col)))
 
 
 def _c(col: Column | str) -> Column:

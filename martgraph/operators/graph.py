@@ -8,6 +8,8 @@ plan stays small however many rounds are needed.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, functions as F
 
 from martgraph.session import checkpoint
@@ -81,7 +83,7 @@ class RoundState:
 
 
 def bipartite_components(memberships: DataFrame, node_col: str, group_col: str,
-                         nodes: DataFrame | None = None, max_rounds: int = 1000) -> DataFrame:
+                         nodes: DataFrame | None = None) -> DataFrame:
     """Connected components of nodes linked when they share a group value.
 
     ``memberships`` has one row per (node, group), e.g. (table, key column name). Two nodes are
@@ -98,7 +100,7 @@ def bipartite_components(memberships: DataFrame, node_col: str, group_col: str,
     if nodes is not None:
         all_nodes = all_nodes.unionByName(nodes.select(F.col(node_col).alias("node"))).distinct()
     labels = all_nodes.select("node", F.col("node").alias("label"))
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         group_min = m.join(labels, "node").groupBy("grp").agg(F.min("label").alias("glabel"))
         proposed = m.join(group_min, "grp").groupBy("node").agg(F.min("glabel").alias("plabel"))
         updated = (labels.join(proposed, "node", "left")
@@ -116,7 +118,7 @@ def bipartite_components(memberships: DataFrame, node_col: str, group_col: str,
 
 
 def bipartite_shortest_paths(memberships: DataFrame, node_col: str, group_col: str,
-                             source: str, max_rounds: int = 1000) -> DataFrame:
+                             source: str) -> DataFrame:
     """Breadth-first search from ``source`` over nodes linked by a shared group value.
 
     Returns ``(node, hops, path)`` for every reachable node, where ``path`` is the element-wise
@@ -132,7 +134,7 @@ def bipartite_shortest_paths(memberships: DataFrame, node_col: str, group_col: s
                                     "node string, hops int, path array<string>")
     frontier = reached
     used_groups = spark.createDataFrame([], "grp string")
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         via_group = (frontier.join(m, "node").join(used_groups, "grp", "left_anti")
                              .groupBy("grp").agg(F.min("path").alias("gpath")))
         via_group = state.keep(via_group, round_no)

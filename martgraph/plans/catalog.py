@@ -98,8 +98,9 @@ def schema_context(catalog: DataFrame, include_tables: list[str] | None = None)
     chooses which descriptions are returned.
     """
     columns = describe_columns(catalog)
+    tables = catalog.select("table_name").distinct()
     if include_tables:
-        columns = columns.filter(F.col("table_name").isin(list(include_tables)))
+        tables = tables.filter(F.col("table_name").isin(list(include_tables)))
     text = (columns.groupBy("table_name")
                    .agg(F.array_join(F.transform(
                        F.array_sort(F.collect_list(F.struct("ordinal", "column_name", "data_type"))),
@@ -109,8 +110,8 @@ def schema_context(catalog: DataFrame, include_tables: list[str] | None = None)
     related = (links.select(F.col("fk_table").alias("table_name"), "pk_table").distinct()
                     .groupBy("table_name")
                     .agg(F.array_sort(F.collect_list("pk_table")).alias("related_tables")))
-    return (text.join(related, "table_name", "left")
-                .select("table_name", "columns_text",
+    return (tables.join(text, "table_name", "left").join(related, "table_name", "left")
+                .select("table_name", F.coalesce("columns_text", F.lit("")).alias("columns_text"),
                         F.coalesce("related_tables", F.array().cast("array<string>"))
                          .alias("related_tables")))
 

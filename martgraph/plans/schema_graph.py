@@ -171,10 +171,13 @@ def schema_graph_vertices_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return store.vertices()
 
 
-def build_schema_graph_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Builds and stores the catalog's schema graph; returns the stored edge table."""
+def build_schema_graph_job(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Builds and stores the catalog's schema graph; returns the stored edge table.
+
+    A ``root`` kept between runs holds one graph, to which each run adds what is new.
+    """
     catalog = Feeds(spark, base_dir).catalog_columns
-    store = build_schema_graph(spark, catalog, new_run_dir(spark, "schema_graph"))
+    store = build_schema_graph(spark, catalog, root or new_run_dir(spark, "schema_graph"))
     return store.edges()
 
 
@@ -200,11 +203,18 @@ def sample_nodes_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return sample_nodes(schema_vertices(Feeds(spark, base_dir).catalog_columns), 5)
 
 
+def most_linked_table(catalog: DataFrame) -> str | None:
+    """The table with the most key columns (smallest name on ties), None for an empty catalog."""
+    row = (key_columns(describe_columns(catalog)).groupBy("table_name")
+           .agg(F.count(F.lit(1)).alias("n")).orderBy(F.col("n").desc(), F.col("table_name")).first())
+    return None if row is None else row["table_name"]
+
+
 def match_pattern_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Walks Table -FOREIGN_KEY-> Table -HAS_COLUMN-> Column from every table of the catalog."""
+    """Walks Table -FOREIGN_KEY-> Table -HAS_COLUMN-> Column from the catalog's most linked table."""
     catalog = Feeds(spark, base_dir).catalog_columns
-    return match_pattern(schema_vertices(catalog), schema_edges(catalog), "Table", None,
-                         ["FOREIGN_KEY", "HAS_COLUMN"])
+    return match_pattern(schema_vertices(catalog), schema_edges(catalog), "Table",
+                         most_linked_table(catalog) or "", ["FOREIGN_KEY", "HAS_COLUMN"])
 
 
 def schema_graph_components_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -214,12 +224,10 @@ def schema_graph_components_job(spark: SparkSession, base_dir: str) -> DataFrame
 def schema_join_path_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Join paths from the table with the most key columns (smallest name on ties) to all tables."""
     catalog = Feeds(spark, base_dir).catalog_columns
-    keys = key_columns(describe_columns(catalog))
-    source = (keys.groupBy("table_name").agg(F.count(F.lit(1)).alias("n"))
-                  .orderBy(F.col("n").desc(), F.col("table_name")).first())
+    source = most_linked_table(catalog)
     if source is None:
         return spark.createDataFrame([], "target_table string, hops int, path array<string>")
-    return schema_join_path(catalog, source["table_name"], None)
+    return schema_join_path(catalog, source, None)
 
 
 # ----------------------------------------------------------------------------- reference SQL
@@ -260,6 +268,7 @@ fk AS (SELECT a.table_name AS a, b.table_name AS b
 SELECT 'Table:' || fk.a AS n0, 'Table:' || fk.b AS n1,
        'Column:' || length(c.table_name) || ':' || c.table_name || ':' || c.column_name AS n2
 FROM fk JOIN cols c ON c.table_name = fk.b
+WHERE fk.a = (SELECT table_name FROM keys GROUP BY table_name ORDER BY count(*) DESC, table_name LIMIT 1)
 """
 
 RESET_SCHEMA_GRAPH_SQL = "SELECT CAST(0 AS BIGINT) AS vertices, CAST(0 AS BIGINT) AS edges"

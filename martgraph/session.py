@@ -32,13 +32,15 @@ def build_session(master: str | None = None, app_name: str = "martgraph",
 def storage_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and written tables.
 
-    Uses ``spark.checkpoint.dir`` when the session sets it; otherwise falls back to a folder under
-    the warehouse directory and registers it as the checkpoint directory.
+    Uses ``spark.checkpoint.dir`` when the session sets it. Otherwise a local session falls back to a
+    folder under the warehouse directory, and a session on a cluster gets an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_martgraph"
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

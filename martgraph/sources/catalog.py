@@ -73,16 +73,17 @@ def create_table(spark: SparkSession, name: str, schema: T.StructType, fmt: str
 def insert_rows(spark: SparkSession, name: str, rows: list[tuple]) -> None:
     """Append literal rows by position, conformed to the table's declared types."""
     schema = spark.table(name).schema
+    decimals = [isinstance(f.dataType, T.DecimalType) for f in schema.fields]
+    rows = [tuple(str(x) if exact and x is not None else x for exact, x in zip(decimals, row))
+            for row in rows]
     raw = spark.createDataFrame(rows, T.StructType(
         [T.StructField(f"c{i}", _literal_type(f.dataType)) for i, f in enumerate(schema.fields)]))
     conform(raw, schema).write.insertInto(name)
 
 
 def _literal_type(dtype: T.DataType) -> T.DataType:
-    if isinstance(dtype, (T.DateType, T.TimestampType)):
+    if isinstance(dtype, (T.DateType, T.TimestampType, T.DecimalType)):
         return T.StringType()
-    if isinstance(dtype, T.DecimalType):
-        return T.DoubleType()
     return dtype
 
 

@@ -45,21 +45,26 @@ class IncrementalLineLoad:
         (self.spark.createDataFrame(record, _PROGRESS).coalesce(1)
              .write.mode("append").parquet(f"{self.root}/_progress"))
 
+    def loaded_up_to(self) -> dt.datetime | None:
+        """The greatest ``updated_at`` that a completed increment covers."""
+        progress = read_or_empty(self.spark, f"{self.root}/_progress", _PROGRESS)
+        return progress.agg(F.max("upper_bound")).first()[0]
+
     def run(self, feed: DataFrame, bounds: list, stop_after: int | None = None) -> None:
-        """Process increments ``(bounds[i-1], bounds[i]]`` (the first from the feed's start) that
-        are not completed yet; ``stop_after`` ends the run after that many increments."""
-        done = self.completed()
-        processed = 0
-        for i, upper in enumerate(bounds):
-            if i in done:
-                continue
-            if stop_after is not None and processed >= stop_after:
-                return
+        """Process the part of the feed after the last completed increment, cut at ``bounds``.
+
+        The bounds may differ from those of earlier runs, as they do once the feed has grown.
+        ``stop_after`` ends the run after that many increments.
+        """
+        lower = self.loaded_up_to()
+        number = max(self.completed(), default=-1) + 1
+        ahead = [upper for upper in bounds if lower is None or upper > lower]
+        for i, upper in enumerate(ahead[:stop_after]):
             rows = feed.filter(F.col("updated_at") <= F.lit(upper))
-            if i > 0:
-                rows = rows.filter(F.col("updated_at") > F.lit(bounds[i - 1]))
-            self.apply(i, rows, upper)
-            processed += 1
+            if lower is not None:
+                rows = rows.filter(F.col("updated_at") > F.lit(lower))
+            self.apply(number + i, rows, upper)
+            lower = upper
 
 
 def increment_bounds(feed: DataFrame, increments: int) -> list:

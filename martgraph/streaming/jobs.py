@@ -20,7 +20,7 @@ from martgraph.operators.storage import read_or_empty
 from martgraph.operators.upsert import UpsertStore
 from martgraph.plans.history import normalise_shipments
 from martgraph.sources.schemas import feed_schema
-from martgraph.streaming.sources import feed_stream
+from martgraph.streaming.sources import feed_path, feed_stream
 
 
 def run_merge_stream(stream: DataFrame, checkpoint: str,
@@ -125,24 +125,28 @@ def _run_dir(spark: SparkSession, job: str) -> str:
     return new_run_dir(spark, job)
 
 
-def stream_upsert_orders_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stream_upsert_orders(spark, base_dir, _run_dir(spark, "stream_orders"),
-                                file_glob="customer_orders.parquet")
+def stream_upsert_orders_job(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Runs the stream over a folder's feed; a ``root`` kept between runs resumes where it stopped."""
+    return stream_upsert_orders(spark, feed_path(base_dir, "customer_orders"),
+                            root or _run_dir(spark, "stream_orders"))
 
 
-def stream_shipment_status_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stream_shipment_status(spark, base_dir, _run_dir(spark, "stream_shipments"),
-                                  file_glob="shipments.parquet")
+def stream_shipment_status_job(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Runs the stream over a folder's feed; a ``root`` kept between runs resumes where it stopped."""
+    return stream_shipment_status(spark, feed_path(base_dir, "shipments"),
+                              root or _run_dir(spark, "stream_shipments"))
 
 
-def stream_campaign_response_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stream_campaign_response_counts(spark, base_dir, _run_dir(spark, "stream_responses"),
-                                           file_glob="campaign_responses.parquet")
+def stream_campaign_response_counts_job(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Runs the stream over a folder's feed; a ``root`` kept between runs resumes where it stopped."""
+    return stream_campaign_response_counts(spark, feed_path(base_dir, "campaign_responses"),
+                                       root or _run_dir(spark, "stream_responses"))
 
 
-def stream_daily_order_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stream_daily_order_totals(spark, base_dir, _run_dir(spark, "stream_daily_totals"),
-                                     file_glob="customer_orders.parquet")
+def stream_daily_order_totals_job(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Runs the stream over a folder's feed; a ``root`` kept between runs resumes where it stopped."""
+    return stream_daily_order_totals(spark, feed_path(base_dir, "customer_orders"),
+                                 root or _run_dir(spark, "stream_daily_totals"))
 
 
 def incremental_order_lines_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
