@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from martgraph.llm.bitmaps import key_filter, passes_filter
 from martgraph.llm.components import components
 from martgraph.llm.frames import read_documents, stored, stored_for_now
-from martgraph.llm.words import mix, shingle_sets, text_slices, words_of
+from martgraph.llm.words import SLICE_BYTES, mix, shingle_sets, text_slices, words_of
 
 #: Two sets are similar when 100 * overlap >= SIMILARITY * union.
 SIMILARITY = 75
@@ -116,29 +116,52 @@ def _similar(overlap: Column, size_a: Column, size_b: Column) -> Column:
     return overlap * (100 + SIMILARITY) >= SIMILARITY * (size_a + size_b)
 
 
+def common_shingles(left: pa.Array, right: pa.Array) -> np.ndarray:
+    """How many shingles the two texts of each row have in common."""
+    counts = [np.zeros(0, np.int64)]
+    for part in text_slices(left, SLICE_BYTES // 2):
+        n = part.n_rows
+        both = pa.concat_arrays([left.slice(part.first, n), right.slice(part.first, n)])
+        whole, = text_slices(both, both.nbytes)
+        rows, hashes = shingle_sets(words_of(whole, fold_case=True))
+        order = np.lexsort((hashes, rows % n))
+        pair, hashes = rows[order] % n, hashes[order]
+        twice = (pair[1:] == pair[:-1]) & (hashes[1:] == hashes[:-1])
+        counts.append(np.bincount(pair[1:][twice], minlength=n))
+    return np.concatenate(counts)
+
+
 def _overlaps(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Add the exact ``overlap`` of the two sets to each of ``pairs`` (a, b, …)."""
+    """Add the exact ``overlap`` of the two sets to each of ``pairs`` (a, b, size_a, size_b).
+
+    The texts travel to their pairs and the sets are built there, as a set takes several times the
+    space of its compressed text.
+    """
 
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
     needed = docs.sparkSession.sparkContext.broadcast(
         key_filter(ids.select(F.xxhash64("doc_id").alias("key"))))
 
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            use = passes_filter(needed.value, batch["key"].to_numpy())
-            for ids, rows, hashes in _sets(batch.filter(pa.array(use))):
-                ends = np.append(0, np.cumsum(np.bincount(rows, minlength=len(ids)))).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids), pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes.view(np.int64)))],
-                    names=["doc_id", "members"])
+            use = pa.array(passes_filter(needed.value, batch["key"].to_numpy()))
+            yield batch.select(["doc_id", "text"]).filter(use)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            overlap = pa.array(common_shingles(batch["in_a"], batch["in_b"]), pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [*(batch[x] for x in ("a", "b", "size_a", "size_b")), overlap],
+                names=["a", "b", "size_a", "size_b", "overlap"])
 
-    sets = (docs.select("doc_id", "text", F.xxhash64("doc_id").alias("key"))
-            .mapInArrow(build, "doc_id long, members array<long>"))
-    with stored_for_now(sets, "shingle_sets") as sets:
+    texts = (docs.select("doc_id", "text", F.xxhash64("doc_id").alias("key"))
+             .mapInArrow(pick, "doc_id long, text string"))
+    with stored_for_now(texts, "compared_texts") as texts:
         return stored(
-            pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("members").alias("in_a")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("members").alias("in_b")), "b")
-            .withColumn("overlap", F.size(F.array_intersect("in_a", "in_b"))).drop("in_a", "in_b"), "overlaps")
+            pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("in_a")), "a")
+            .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("in_b")), "b")
+            .select("a", "b", "size_a", "size_b", "in_a", "in_b")
+            .mapInArrow(compare, "a long, b long, size_a int, size_b int, overlap int"), "overlaps")
 
 
 def _within_reach(size_a: Column, place_a: Column, size_b: Column, place_b: Column) -> Column:
