@@ -9,6 +9,8 @@ the threshold share one of them. Relations between sets keep it short:
   their overlaps with one another, which settles most pairs without looking at the sets.
 - Members already connected through the hub need no further answer, because components and not pairs
   are asked for; a family of any number of near copies therefore costs one comparison each.
+- Every set has a sketch of a few bits per shingle, which proves most of the remaining pairs too
+  different before their texts are fetched.
 """
 
 from __future__ import annotations
@@ -32,7 +34,8 @@ SIMILARITY = 75
 ORDERED_SHINGLES = 1 << 19
 #: Texts of one task that must hold a shingle before it can count as frequent.
 FREQUENT_IN_TASK = 4
-
+#: Most shingles for each 64-bit word of a set's parity sketch.
+SHINGLES_PER_WORD = 32
 
 WHOLE_SET, COPY = -1, -2
 
@@ -66,11 +69,27 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
     return counts.toPandas()["shingle"].to_numpy(np.int64)[::-1].view(np.uint64)
 
 
+def parity_sketches(sizes: np.ndarray, rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number of 64-bit words of each set's sketch, and the words of all sketches in a row.
+
+    Every shingle flips one bit. Common shingles flip the same bits, so two sketches of one length differ
+    in at most as many bits as there are shingles in only one of the sets. Lengths are powers of two, and
+    the two halves of a sketch combined by exclusive or make the sketch of half its length.
+    """
+    lengths = np.exp2(np.ceil(np.log2(np.maximum(sizes / SHINGLES_PER_WORD, 1)))).astype(np.int64)
+    lengths[sizes == 0] = 0
+    starts = np.cumsum(lengths) - lengths
+    word = (hashes >> np.uint64(6)).astype(np.int64) & (lengths[rows] - 1)
+    sketches = np.zeros(lengths.sum(), np.uint64)
+    np.bitwise_xor.at(sketches, starts[rows] + word, np.uint64(1) << (hashes & np.uint64(63)))
+    return lengths, sketches
+
+
 def _index_entries(docs: DataFrame) -> DataFrame:
-    """Index entries (token, doc_id, size, place, hub) of every text.
+    """Index entries (token, doc_id, size, place, hub, sketch) of every text.
 
-    Place counts a set's shingles from the rarest. One entry per text stands for its whole set; texts
-    of a task with a set seen before in that task only point to the first such text.
+    Place counts a set's shingles from the rarest. One entry per text stands for its whole set and has
+    its sketch; texts of a task with a set seen before in that task only point to the first such text.
     """
     frequent = frequent_shingles(docs)
     by_value = np.argsort(frequent)
@@ -101,21 +120,44 @@ def _index_entries(docs: DataFrame) -> DataFrame:
                 prefix = sizes - (sizes * SIMILARITY + 99) // 100 + 1
                 use = first[rows] & (place < prefix[rows])
                 token = np.concatenate([keys, hashes[use]]).view(np.int64)
+                lengths, sketches = parity_sketches(sizes * first, rows[first[rows]], hashes[first[rows]])
+                ends = np.cumsum(np.concatenate([[0], lengths, np.zeros(use.sum(), np.int64)]))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(token), pa.array(np.concatenate([ids, ids[rows[use]]])),
                      pa.array(np.concatenate([sizes, sizes[rows[use]]]).astype(np.int32)),
                      pa.array(np.concatenate([np.where(first, WHOLE_SET, COPY), place[use]]).astype(np.int32)),
-                     pa.array(np.concatenate([copy_of, ids[rows[use]]]))],
-                    names=["token", "doc_id", "size", "place", "hub"])
+                     pa.array(np.concatenate([copy_of, ids[rows[use]]])),
+                     pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(sketches.view(np.int64)))],
+                    names=["token", "doc_id", "size", "place", "hub", "sketch"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        index, "token long, doc_id long, size int, place int, hub long")
+        index, "token long, doc_id long, size int, place int, hub long, sketch array<long>")
 
 
 def _similar(overlap: Column, size_a: Column, size_b: Column) -> Column:
     return overlap * (100 + SIMILARITY) >= SIMILARITY * (size_a + size_b)
 
 
+def _near_by_sketch(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b, size_a, size_b) whose ``sketches`` (doc_id, sketch) allow them to be similar."""
+
+    def shortened(sketch: str, other: str) -> Column:
+        """Sets of similar size have sketches of the same length, or one of twice the other's."""
+        n = F.size(other)
+        halves = F.slice(sketch, F.lit(1), n), F.slice(sketch, n + 1, n)
+        return (F.when(F.size(sketch) > n, F.zip_with(*halves, lambda x, y: x.bitwiseXOR(y)))
+                .otherwise(F.col(sketch)))
+
+    differing = F.aggregate(
+        F.zip_with(shortened("in_a", "in_b"), shortened("in_b", "in_a"), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+        F.lit(0), lambda total, n: total + n)
+    most_common = (F.col("size_a") + F.col("size_b") - differing) / 2
+    return (pairs.join(sketches.select(F.col("doc_id").alias("a"), F.col("sketch").alias("in_a")), "a")
+            .join(sketches.select(F.col("doc_id").alias("b"), F.col("sketch").alias("in_b")), "b")
+            .filter(_similar(most_common, F.col("size_a"), F.col("size_b")))
+            .select("a", "b", "size_a", "size_b").distinct())
+
+
 def common_shingles(left: pa.Array, right: pa.Array) -> np.ndarray:
     """How many shingles the two texts of each row have in common."""
     counts = [np.zeros(0, np.int64)]
@@ -194,13 +236,14 @@ def similar_texts(docs: DataFrame) -> DataFrame:
               .unionByName(filled.filter(F.col("place") == WHOLE_SET)
                            .select(F.col("doc_id").alias("a"), F.col("first.doc_id").alias("b")))
               .filter("a <> b"))
+    sketches = filled.filter(F.col("place") == WHOLE_SET).select("doc_id", "sketch")
     lists = entries.filter("place >= 0")
 
     to_hub = (lists.filter(F.col("doc_id") != F.col("first.doc_id"))
               .filter(_within_reach(F.col("size"), F.col("place"), F.col("first.size"), F.col("first.place")))
               .select(F.col("doc_id").alias("a"), F.col("first.doc_id").alias("b"),
                       F.col("size").alias("size_a"), F.col("first.size").alias("size_b")).distinct())
-    answers = _overlaps(docs, stored(to_hub, "hub_pairs"))
+    answers = _overlaps(docs, stored(_near_by_sketch(to_hub, sketches), "hub_pairs"))
     links = (answers.filter(_similar(F.col("overlap"), F.col("size_a"), F.col("size_b")))
              .select("a", "b").unionByName(copies))
     links = stored(links, "similar_links")
@@ -226,7 +269,7 @@ def similar_texts(docs: DataFrame) -> DataFrame:
                      & F.coalesce(_similar(by_hub, F.col("a.size"), F.col("b.size")), F.lit(True)))
               .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"),
                       F.col("a.size").alias("size_a"), F.col("b.size").alias("size_b")).distinct())
-    others = stored(others, "other_pairs")
+    others = stored(_near_by_sketch(others, sketches), "other_pairs")
     if not others.isEmpty():
         late = (_overlaps(docs, others)
                 .filter(_similar(F.col("overlap"), F.col("size_a"), F.col("size_b"))).select("a", "b"))
