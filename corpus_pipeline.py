@@ -2,7 +2,7 @@
 
 Each stage is a function of (spark, docs, folder) that returns the documents it keeps; its result is
 written as Parquet and read again as the next stage's documents. The last stage returns the pieces of the
-packed sequences.
+packed sequences with their token ids.
 """
 
 from __future__ import annotations

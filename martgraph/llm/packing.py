@@ -140,12 +140,14 @@ def pack(pieces: DataFrame, length: int = SEQUENCE_TOKENS) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """Pack ``docs`` into sequences; one row per piece, with a checksum in place of its ids."""
-    pieces = token_pieces(docs, tokenizer_file or default_tokenizer_file())
-    narrow = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return pack(stored(narrow, "token_pieces"))
+    """Pack ``docs`` into sequences; one row per piece, with its ids.
+
+    The pieces of one ``sequence_id``, joined in order of their ``offset``, are the tokens of a sequence.
+    """
+    return pack(stored(token_pieces(docs, tokenizer_file or default_tokenizer_file()), "token_pieces"))
 
 
 def pack_documents_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Pack every document of the folder."""
-    return pack_documents(read_documents(spark, folder))
+    """Pack every document of the folder; the result has a checksum in place of each piece's ids."""
+    return pack_documents(read_documents(spark, folder)).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -12,8 +12,10 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from martgraph.llm import (contamination, language, packing, page_text, quality_model, quality_rules,
                            repeated_bytes, repeated_passages, secrets, similar_texts)
+from martgraph.llm.frames import read_documents
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 KIND = "doc_id long, text string, ledger string, Found string"
@@ -157,7 +159,7 @@ def test_packing(docs, texts, empty):
         ids = np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [1], "<u4")
         own = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.start)
         assert [r.start for r in own] == list(range(0, len(ids), 2048))
-        assert all(r.ids_crc32 == zlib.crc32(ids[r.start:r.start + r.length].tobytes()) for r in own)
+        assert all(r.ids == ids[r.start:r.start + r.length].tobytes() for r in own)
         assert sum(r.length for r in own) == own[0].doc_tokens == len(ids)
     sequences: dict[int, list] = {}
     for r in rows:
@@ -171,6 +173,25 @@ def test_packing(docs, texts, empty):
     assert packing.pack_documents(empty).count() == 0
 
 
+def test_pipeline_packs_the_token_ids(spark, docs, texts):
+    tokenizer = Tokenizer.from_file(packing.default_tokenizer_file())
+    rows = corpus_pipeline.STAGES[-1][1](spark, docs, "").collect()
+    sequences: dict[int, list] = {}
+    for r in sorted(rows, key=lambda r: r.offset):
+        sequences.setdefault(r.sequence_id, []).extend(np.frombuffer(r.ids, "<u4").tolist())
+    found = [x for ids in sequences.values() for x in tokenizer.decode(ids, skip_special_tokens=False)
+             .split(tokenizer.id_to_token(packing.END_OF_DOCUMENT))[:-1]]
+    assert sorted(found) == sorted(text or "" for text in texts.values())
+
+
+def test_packing_job_gives_checksums(spark, sf001):
+    whole = packing.pack_documents(read_documents(spark, sf001)).collect()
+    thin = packing.pack_documents_job(spark, sf001)
+    assert thin.columns == ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    assert sorted((r.doc_id, r.start, r.ids_crc32) for r in thin.collect()) == sorted(
+        (r.doc_id, r.start, zlib.crc32(r.ids)) for r in whole)
+
+
 def test_page_text(spark):
     page = """<html><head><title>T</title></head><body><header><h2>Site</h2></header>
       <div class="cookie-notice">We use cookies</div><nav><a href=/>Home</a></nav>
