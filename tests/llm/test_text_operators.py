@@ -107,6 +107,16 @@ def test_repeated_passages(spark, empty):
     assert repeated_passages.repeated_passages(empty).count() == 0
 
 
+def test_passage_after_a_longer_one(spark):
+    rng = random.Random(6)
+    long, short = _text(rng, 300, 9000), _text(rng, 60, 9000).split()
+    rows = [(1, " ".join([long, _text(rng, 50, 9000), *short])),
+            (2, " ".join([long, _text(rng, 50, 9000), *short[:30], "more", *short[30:]]))]
+    found = repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.start, r.end, r.source_start, r.source_end) for r in found) == [
+        (0, 300, 0, 300), (350, 411, 350, 410)]
+
+
 def test_benchmark_leaks(spark, empty):
     rng = random.Random(9)
     items = [(i, _text(rng, 12 + i % 40, 3000)) for i in range(60)]
