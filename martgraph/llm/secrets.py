@@ -1,7 +1,7 @@
-"""Secrets in texts: long random-looking strings, told from harmless ones by a random forest.
+"""Secrets in texts: passwords and random-looking strings, told from harmless ones by a random forest.
 
 Keys, tokens and passwords look like card numbers, checksums, addresses and long identifiers. A broad
-pattern finds all such strings; a forest trained on labelled findings judges each one by its own make-up,
+pattern finds all such strings and whatever is assigned to a name like password; a forest trained on labelled findings judges each one by its own make-up,
 its path and its neighbouring words. Everything runs as DataFrame operations.
 """
 
@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from martgraph.llm.frames import free_name, read_documents, stored
 
-#: At least 16 characters of the alphabets that keys are written in, with a digit among them.
-CANDIDATE = r"(?<![\w+/=~.\-])(?=[A-Za-z_+/=~.\-]*[0-9])[\w+/=~.\-]{16,}"
 CONTEXT_CHARS = 40
 #: Most labelled findings that the forest is fitted on, chosen by a hash.
 FIT_FINDINGS = 20_000
@@ -34,6 +32,18 @@ DICTIONARY = ("account", "address", "admin", "article", "build", "cache", "check
 SECRET_WORDS = "token|secret|password|passwd|pwd|credential|bearer|authorization|api[ _-]?key|access[ _-]?key|private[ _-]?key"
 HARMLESS_WORDS = "sha1|sha256|md5|checksum|digest|commit|revision|uuid|version|integrity|example|phone|card|isbn"
 
+#: What stands before a value assigned to a name like those above. The short look back comes first, as few places pass it.
+_ASSIGNED = (r"""(?<=[:=>]\s{0,2}["'`]?)(?<=(?i:""" + SECRET_WORDS + r""")s?(?:[_-][\w-]{0,20})?["'\]]{0,2}"""
+             r"""\s{0,3}[:=]{1,2}>?\s{0,2}["'`]?)(?!(?i:bearer|basic)\s)""")
+#: Such a value up to its closing quote or the next white space, whatever its length and alphabet.
+_VALUE = (r"""(?:(?<=")(?:[^"\\\n]++|\\.){1,200}+(?=")|(?<=')(?:[^'\\\n]++|\\.){1,200}+(?=')|(?<=`)[^`\n]++(?=`)"""
+          r"""|[^\s"'`](?:\S*[^\s"'`,;])?)""")
+#: Elsewhere, at least 16 characters of the alphabets that keys are written in, with a digit among them. The name
+#: and the sign of an assignment are not part of them.
+_KEY = (r"""(?:(?<![\w+/=~.\-])(?![A-Za-z_][\w.\-]*+=[\w+/~.\-])|(?<=[\w.\-]=)(?!=))"""
+        r"""(?=[A-Za-z_+/=~.\-]*[0-9])[\w+/=~.\-]{16,}""")
+CANDIDATE = f"{_ASSIGNED}{_VALUE}|{_KEY}"
+
 #: SQL expressions over a finding; each is finite for every finding.
 FEATURES = {
     "length": "length(candidate)",
@@ -48,7 +58,7 @@ FEATURES = {
     "assigned": "cast(before rlike '[:=][ \"\\']*$' as double)",
     "quoted": "cast(before rlike '[\"\\'`]$' and after rlike '^[\"\\'`]' as double)",
     "in_address": "cast(before rlike '(@|://)[^ ]*$' or after rlike '^@' as double)",
-    "secret_word": f"cast(before rlike '(?i)({SECRET_WORDS})[^A-Za-z]*$' as double)",
+    "secret_word": f"cast(before rlike '(?i)({SECRET_WORDS})s?([_-][A-Za-z0-9_-]*)?[^A-Za-z]*$' as double)",
     "harmless_word": f"cast(before rlike '(?i)({HARMLESS_WORDS})[^\\n]*$' as double)",
 }
 
@@ -94,13 +104,16 @@ def label_by_context(findings: DataFrame) -> DataFrame:
     """Add ``is_secret`` where a finding's surroundings leave no doubt, null elsewhere.
 
     A string assigned to a name like token or password is a secret unless it is plain digits; one without
-    such a name that is plain digits, part of an address, dotted or named a checksum is not. This stands
-    in for reviewed findings where there are none.
+    such a name that is plain digits, part of an address, dotted or named a checksum is not. Nor are small
+    numbers, empty values, placeholders, calls and the words of a sentence. This stands in for reviewed
+    findings where there are none.
     """
     named = F.col("features.secret_word") == 1
     plain = F.expr("candidate rlike '^[0-9.+/=_-]+$' or candidate rlike '[.][A-Za-z]+$'")
     harmless = plain | (F.col("features.in_address") == 1) | (F.col("features.harmless_word") == 1)
-    return findings.withColumn("is_secret", F.when(named & (F.col("features.assigned") == 1) & ~plain, True)
+    idle = F.expr("candidate rlike '^([0-9.]{1,5}|(?i:null|none|nil|true|false|undefined)[^A-Za-z0-9]*|[$<{%].*|[A-Za-z_.]+[(].*)$'"
+                  " or (candidate rlike '^[A-Za-z]?[a-z]*$' and before rlike '[:=] *$' and after rlike '^,? [a-z]')")
+    return findings.withColumn("is_secret", F.when(idle, False).when(named & (F.col("features.assigned") == 1) & ~plain, True)
                                .when(~named & harmless, False))
 
 

@@ -239,6 +239,20 @@ def test_secrets(spark, empty):
     assert secrets.scan_secrets(empty).count() == 0
 
 
+def test_secrets_of_any_length_and_alphabet(spark):
+    # every credential below is made up for this test
+    rng = random.Random(8)
+    rows = [(i, f'token = "{rng.getrandbits(160):040x}" and {rng.getrandbits(60):020d} paid, max_tokens = 512') for i in range(60)]
+    secret = {100: ('password = "', "Summer2024!x", '" is set'), 101: ("DB_PASSWORD=", "correct,horse#Battery", "\nNEXT=1"),
+              102: ("API_KEY=", "9f8e7d6c5b4a39281706f5e4d3c2b1a0", "\n"), 103: ("{'secret': '", "two Words", "'}"),
+              104: ("export API_KEY_PROD=", "QwErTyUiOpAsDfGhJkL", "")}
+    rows += [(i, "".join(parts)) for i, parts in secret.items()] + [(200, "Your password: please do not share it")]
+    masked = secrets.redact_secrets(spark.createDataFrame(rows, "doc_id long, text string"))
+    texts = {r.doc_id: r.text for r in masked.collect()}
+    assert {i: texts[i] for i in secret} == {i: f"{a}[SECRET]{b}" for i, (a, _, b) in secret.items()}
+    assert texts[200] == rows[-1][1] and texts[0].endswith("max_tokens = 512")
+
+
 def test_languages_and_quality_on_held_out_rows(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     truth = {r.doc_id: r.lang for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
