@@ -128,7 +128,8 @@ def _key(path: tuple[str, ...], text: str = "") -> int:
 def article_text(html: str, template: dict[int, bool]) -> str:
     """The page's text without furniture.
 
-    ``template`` maps the keys of the host's menu slots and template texts to True.
+    ``template`` maps the keys of the host's menu slots and template texts to True. Slots inside an article
+    or main element are never menus, as articles have lists of links of their own.
     """
     blocks, _ = read_blocks(html)
     for container in ("article", "main"):
@@ -136,11 +137,12 @@ def article_text(html: str, template: dict[int, bool]) -> str:
         if own:
             break
     else:
-        own = [x for x in blocks if not any(y.split(".")[0] == "header" for y in x.path)]
+        own = [x for x in blocks if not any(y.split(".")[0] == "header" for y in x.path)
+               and not template.get(_key(x.path))]
     return "\n".join(
         x.text for x in own
         if not any(map(_is_furniture, x.path))
-        and not template.get(_key(x.path)) and not template.get(_key(x.path, x.text)))
+        and not template.get(_key(x.path, x.text)))
 
 
 def host_templates(pages: DataFrame) -> DataFrame:

@@ -219,6 +219,14 @@ def test_page_text(spark):
     assert all(texts[10 + i] == f"Story {i}" for i in range(12))
 
 
+def test_links_of_an_article_stay(spark):
+    page = ("<div><ul><li><a href=/>Menu</a></li></ul></div><article><p>Story {0}</p>"
+            "<ul><li><a href=/{0}>Source {0}</a></li></ul></article>")
+    rows = [(i, "http://c.example/x", page.format(i)) for i in range(12)]
+    found = page_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Story {i}\nSource {i}" for i in range(12)}
+
+
 def test_secrets(spark, empty):
     # every credential and number below is made up for this test
     rng = random.Random(4)
