@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from martgraph.llm.frames import stored
 from martgraph.sources.tables import table_path
 
-#: Pages of a host from which text found once on each of them counts as part of the template.
+#: Pages of a host from which text found once on nearly all of them counts as part of the template.
 LEAST_PAGES = 10
+#: Share of a host's pages that have a template text; the others may be failed or special pages.
+SUPPORT = 0.9
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select|title)\b.*?(?:</\1\s*>|\Z)
     |<!\w[^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S | re.I | re.X)
@@ -150,15 +152,18 @@ def host_templates(pages: DataFrame) -> DataFrame:
 
     The occurrence vector of an element over all pages of a host is summed up as one number, the sum of
     each page's random code times its count there, so equal vectors give equal sums, and no host is ever
-    gathered in one place.
+    gathered in one place. Codes follow from the content, so that copies of one page are told from a template.
+    Pages without elements say nothing about the template and do not count.
     """
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows: dict[tuple[str, int], list[int]] = {}
-            for page, host, html in zip(*(batch[x].to_pylist() for x in ("page_id", "host", "html"))):
-                code = xxhash.xxh32_intdigest(str(page)) >> 8
+            for host, html in zip(*(batch[x].to_pylist() for x in ("host", "html"))):
                 blocks, elements = read_blocks(html or "")
+                if not elements:
+                    continue
+                code = xxhash.xxh32_intdigest(html.encode("utf-8", "replace")) >> 8
                 counts: dict[int, list[int]] = {0: [1, 0, 0, 0]}
                 for path in elements:
                     counts.setdefault(_key(path), [0, 0, 0, 0])[0] += 1
@@ -166,30 +171,32 @@ def host_templates(pages: DataFrame) -> DataFrame:
                     slot = counts.setdefault(_key(block.path), [0, 0, 0, 0])
                     slot[1] += len(block.text)
                     slot[2] += block.linked
-                    if len(block.text) < 400:
-                        counts.setdefault(_key(block.path, block.text), [0, 0, 0, 1])[0] += 1
+                    counts.setdefault(_key(block.path, block.text), [0, 0, 0, 1])[0] += 1
                 for token, (n, chars, linked, is_text) in counts.items():
-                    total = rows.setdefault((host, token), [0, 0, 0, 0, is_text])
-                    for k, value in enumerate((1, n * code, chars, linked)):
+                    total = rows.setdefault((host, token), [0, 0, 0, 0, 0, is_text, 0])
+                    for k, value in enumerate((1, n * code, code, chars, linked)):
                         total[k] += value
+                    total[6] = max(total[6], code)
             if rows:
                 columns = list(zip(*[(*key, *value) for key, value in rows.items()]))
-                kinds = [pa.string()] + [pa.int64()] * 6
+                kinds = [pa.string()] + [pa.int64()] * 8
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x, kind) for x, kind in zip(columns, kinds)],
-                    names=["host", "token", "pages", "vector", "chars", "linked", "is_text"])
+                    names=["host", "token", "pages", "vector", "once", "chars", "linked", "is_text", "largest"])
 
-    counts = (pages.mapInArrow(tokens, "host string, token long, pages long, vector long, chars long, linked long, "
-                                       "is_text long")
+    counts = (pages.mapInArrow(tokens, "host string, token long, pages long, vector long, once long, chars long, "
+                                       "linked long, is_text long, largest long")
               .groupBy("host", "token").agg(F.sum("pages").alias("pages"), F.sum("vector").alias("vector"),
+                                            F.sum("once").alias("once"), F.max("largest").alias("largest"),
                                             F.sum("chars").alias("chars"), F.sum("linked").alias("linked"),
                                             F.max("is_text").alias("is_text"))
               .filter("token = 0 or pages >= 2"))
     counts = stored(counts, "page_tokens")
-    roots = counts.filter("token = 0").select("host", F.col("vector").alias("every_page"),
-                                              F.col("pages").alias("host_pages"))
+    roots = counts.filter("token = 0").select("host", F.col("pages").alias("host_pages"))
     menu = (F.col("is_text") == 0) & (F.col("linked") * 2 > F.col("chars"))
-    skeleton = (F.col("is_text") == 1) & (F.col("vector") == F.col("every_page"))
+    copies = F.col("once") == F.col("pages") * F.col("largest")
+    skeleton = ((F.col("is_text") == 1) & (F.col("vector") == F.col("once")) & ~copies
+                & (F.col("pages") >= SUPPORT * F.col("host_pages")))
     return (counts.filter("token <> 0").join(roots, "host")
             .filter((F.col("host_pages") >= LEAST_PAGES) & (menu | skeleton))
             .groupBy("host").agg(F.collect_list("token").alias("template")))

@@ -219,6 +219,17 @@ def test_page_text(spark):
     assert all(texts[10 + i] == f"Story {i}" for i in range(12))
 
 
+def test_template_despite_failed_pages(spark):
+    notice = "All rights reserved " * 30
+    page = "<div><p>Story {0}</p><p>" + notice + "</p></div>"
+    rows = [(i, "http://d.example/x", page.format(i)) for i in range(12)]
+    rows += [(20, "http://d.example/x", None), (21, "http://d.example/x", ""), (22, "http://d.example/x", "<p>Error</p>")]
+    rows += [(30 + i, "http://e.example/x", "<p>One story</p>") for i in range(12)]
+    found = page_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == (
+        {i: f"Story {i}" for i in range(12)} | {20: "", 21: "", 22: "Error"} | {30 + i: "One story" for i in range(12)})
+
+
 def test_links_of_an_article_stay(spark):
     page = ("<div><ul><li><a href=/>Menu</a></li></ul></div><article><p>Story {0}</p>"
             "<ul><li><a href=/{0}>Source {0}</a></li></ul></article>")
