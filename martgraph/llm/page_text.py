@@ -1,10 +1,8 @@
-"""Main text of web pages, by deducing the template that the pages of a host share.
+"""Main text of web pages, by their tags and names and by what the pages of a host share.
 
-Pages are read as elements, each named by its path of tags and classes. Elements that occur equally often
-on each page of a host form an equivalence class. The class that occurs once on every page is the skeleton
-of the host's template; other classes, such as paragraphs or menu entries, nest inside its slots. Slots
-that hold menus or other furniture, and text that is itself part of the skeleton, are left out, and what
-remains is the article.
+Pages are read as elements, each named by its path of tags and classes. Elements whose tags or names mark
+menus, comments or other furniture are left out. So are text that stands once on nearly every page of a
+host and, outside article and main elements, slots that hold mostly links. What remains is the article.
 """
 
 from __future__ import annotations
