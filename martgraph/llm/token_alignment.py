@@ -24,7 +24,7 @@ from martgraph.llm.words import text_slices
 #: Distinct pairs whose counts every task may hold at once (16 bytes each); more are joined instead.
 PAIRS_IN_MEMORY = 1 << 23
 #: Bytes of text that are aligned at once.
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 21
 
 _INT, _LONG = pa.int32(), pa.int64()
 GROUPS = {"a_ids": _INT, "b_ids": _INT, "a_sizes": _INT, "b_sizes": _INT}
