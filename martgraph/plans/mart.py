@@ -50,6 +50,22 @@ def current_rows(feed: DataFrame, table: str) -> DataFrame:
     return feed.select(*schema.names)
 
 
+def with_failed_rules(rows: DataFrame, table: str, loaded: dict[str, DataFrame]) -> DataFrame:
+    """Adds ``_failed``, the declared NOT NULL and foreign-key rules that a row of ``table`` breaks.
+
+    ``loaded`` holds the loaded rows of the tables that its foreign keys point to."""
+    checks = [(f"not_null:{c}", F.col(c).isNull()) for c in NOT_NULL_COLUMNS[table]]
+    for child, col, parent, pkey in DECLARED_FOREIGN_KEYS:
+        if child != table:
+            continue
+        flag = f"_has_{col}"
+        parents = loaded[parent].select(F.col(pkey).alias(f"_p_{col}"), F.lit(True).alias(flag)).distinct()
+        rows = rows.join(parents, rows[col] == F.col(f"_p_{col}"), "left").drop(f"_p_{col}")
+        checks.append((f"foreign_key:{col}->{parent}", F.col(col).isNotNull() & F.col(flag).isNull()))
+    failed = F.filter(F.array(*[F.when(test, F.lit(name)) for name, test in checks]), lambda x: x.isNotNull())
+    return rows.withColumn("_failed", failed)
+
+
 def load_sales_mart(spark: SparkSession, feeds: Feeds, out_dir: str) -> DataFrame:
     """Load the mart into ``out_dir`` and return (table_name, rows_read, rows_loaded,
     rows_quarantined) per mart table. Quarantined rows go to ``out_dir/quarantine/<table>`` with
@@ -59,19 +75,7 @@ def load_sales_mart(spark: SparkSession, feeds: Feeds, out_dir: str) -> DataFram
     for table in LOAD_ORDER:
         feed = feeds.table(MART_FEEDS[table])
         cur = current_rows(feed, table)
-        checks = [(f"not_null:{c}", F.col(c).isNull()) for c in NOT_NULL_COLUMNS[table]]
-        for child, col, parent, pkey in DECLARED_FOREIGN_KEYS:
-            if child != table:
-                continue
-            flag = f"_has_{col}"
-            parents = loaded[parent].select(F.col(pkey).alias(f"_p_{col}"),
-                                            F.lit(True).alias(flag)).distinct()
-            cur = cur.join(parents, cur[col] == F.col(f"_p_{col}"), "left").drop(f"_p_{col}")
-            checks.append((f"foreign_key:{col}->{parent}", F.col(col).isNotNull()
-                           & F.col(flag).isNull()))
-        failed = F.filter(F.array(*[F.when(test, F.lit(name)) for name, test in checks]),
-                          lambda x: x.isNotNull())
-        cur = cur.withColumn("_failed", failed)
+        cur = with_failed_rules(cur, table, loaded)
         path = f"{out_dir}/{table}"
         cur = cur.cache()
         cur.filter(F.size("_failed") == 0).select(*mart_schema(table).names).write.parquet(path)
