@@ -116,6 +116,26 @@ def schema_context(catalog: DataFrame, include_tables: list[str] | None = None)
                          .alias("related_tables")))
 
 
+def catalog_listing_diff(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Tables and columns that only one export has or whose type differs.
+
+    ``column_name`` is NULL for a table itself, whose type is its table_type.
+    """
+
+    def items(catalog: DataFrame, type_name: str) -> DataFrame:
+        tables = list_tables(catalog).select("table_name", F.lit(None).cast("string").alias("column_name"),
+                                             F.col("table_type").alias(type_name))
+        columns = describe_columns(catalog).select("table_name", "column_name", F.col("data_type").alias(type_name))
+        return tables.unionByName(columns).select(F.struct("table_name", "column_name").alias("item"), type_name,
+                                                  F.lit(True).alias(f"in_{type_name}"))
+
+    change = (F.when(F.col("in_old_type").isNull(), "added").when(F.col("in_new_type").isNull(), "removed")
+              .when(~F.col("old_type").eqNullSafe(F.col("new_type")), "retyped"))
+    return (items(earlier, "old_type").join(items(later, "new_type"), "item", "full_outer")
+            .withColumn("change", change).filter("change is not null")
+            .select("item.table_name", "item.column_name", "change", "old_type", "new_type"))
+
+
 # ----------------------------------------------------------------------------- jobs over a folder
 
 def describe_columns_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -146,6 +166,11 @@ def schema_context_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return schema_context(Feeds(spark, base_dir).catalog_columns, include_tables=None)
 
 
+def catalog_listing_diff_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    feeds = Feeds(spark, base_dir)
+    return catalog_listing_diff(feeds.catalog_columns, feeds.catalog_columns_later)
+
+
 # ----------------------------------------------------------------------------- reference SQL
 
 _COLUMNS_CTE = """
@@ -208,3 +233,19 @@ txt AS (SELECT table_name,
 SELECT txt.table_name, columns_text, coalesce(related, []::VARCHAR[]) AS related_tables
 FROM txt LEFT JOIN rel ON rel.t = txt.table_name
 """
+
+_ITEMS_SQL = """
+SELECT table_name, NULL AS column_name, arg_min(table_type, ordinal) AS type FROM {table} GROUP BY table_name
+UNION ALL
+SELECT table_name, column_name, arg_min(data_type, ordinal) FROM {table} WHERE NOT starts_with(column_name, '#')
+GROUP BY table_name, column_name
+"""
+
+CATALOG_LISTING_DIFF_SQL = f"""
+WITH a AS ({_ITEMS_SQL.format(table="catalog_columns")}), b AS ({_ITEMS_SQL.format(table="catalog_columns_later")})
+SELECT coalesce(a.table_name, b.table_name) AS table_name, coalesce(a.column_name, b.column_name) AS column_name,
+       CASE WHEN a.table_name IS NULL THEN 'added' WHEN b.table_name IS NULL THEN 'removed' ELSE 'retyped' END AS change,
+       a.type AS old_type, b.type AS new_type
+FROM a FULL JOIN b ON a.table_name = b.table_name AND coalesce(a.column_name, '#') = coalesce(b.column_name, '#')
+WHERE a.table_name IS NULL OR b.table_name IS NULL OR a.type <> b.type
+"""

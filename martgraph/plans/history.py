@@ -71,13 +71,8 @@ def merge_customer_history(history: DataFrame, new_versions: DataFrame) -> DataF
     return untouched.unionByName(recomputed)
 
 
-def duplicate_customer_candidates(customers: DataFrame, salt_buckets: int = 8) -> DataFrame:
-    """Unordered pairs of customer ids probably entered twice for the same company.
-
-    Two ids match when some versions share a non-empty normalised e-mail, or the same normalised
-    name and the same region. Normalisation is NFKC, trim, inner white space collapsed and case
-    folding. Each self-join is salted so that a very common match key is split over several tasks.
-    """
+def company_keys(customers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What tells a company, (customer_id, match_key): normalised e-mails, and names with their region."""
     v = customers.select("customer_id", "region_id",
                          identity_text("email").alias("_email"),
                          identity_text("customer_name").alias("_name"))
@@ -86,6 +81,17 @@ def duplicate_customer_candidates(customers: DataFrame, salt_buckets: int = 8) -
     by_name = (v.filter(F.col("_name").isNotNull() & F.col("region_id").isNotNull())
                 .select("customer_id", F.concat_ws("\u0000", "_name", "region_id")
                         .alias("match_key")).distinct())
+    return by_email, by_name
+
+
+def duplicate_customer_candidates(customers: DataFrame, salt_buckets: int = 8) -> DataFrame:
+    """Unordered pairs of customer ids probably entered twice for the same company.
+
+    Two ids match when some versions share a non-empty normalised e-mail, or the same normalised
+    name and the same region. Normalisation is NFKC, trim, inner white space collapsed and case
+    folding. Each self-join is salted so that a very common match key is split over several tasks.
+    """
+    by_email, by_name = company_keys(customers)
 
     def pairs(keys: DataFrame, flag: str) -> DataFrame:
         a = keys.select(F.col("customer_id").alias("id_a"), "match_key",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from martgraph.operators.graph import (bipartite_components, bipartite_shortest_paths,
                                        detach_delete, match_pattern)
-from martgraph.operators.storage import SnapshotTables
+from martgraph.operators.storage import SnapshotTables, null_safe_match
 from martgraph.plans.catalog import describe_columns, infer_foreign_keys, key_columns
 from martgraph.session import new_run_dir
 from martgraph.sources.tables import Feeds
@@ -127,6 +127,19 @@ def build_schema_graph(spark: SparkSession, catalog: DataFrame, root: str) -> Sc
     return store
 
 
+def extend_schema_graph(spark: SparkSession, catalog: DataFrame, root: str) -> DataFrame:
+    """Add a newer export of the catalog to the graph stored at ``root``.
+
+    Returns all stored edges with ``is_current``, which is false for those that the export no longer has.
+    Nothing is removed from the store.
+    """
+    edges = build_schema_graph(spark, catalog, root).edges()
+    current = schema_edges(catalog).distinct().withColumn("is_current", F.lit(True)).alias("current")
+    same = null_safe_match(edges, current, EDGE_KEY)
+    return edges.join(current, same, "left").select(
+        *(edges[x] for x in EDGE_SCHEMA.names), F.coalesce("is_current", F.lit(False)).alias("is_current"))
+
+
 def nodes_of_tables(vertices: DataFrame, tables: DataFrame) -> DataFrame:
     """Ids of the Table nodes of ``tables`` and of all Column nodes of those tables."""
     names = tables.select(F.col("table_name").alias("_t")).distinct()
@@ -181,6 +194,14 @@ def build_schema_graph_job(spark: SparkSession, base_dir: str, root: str | None
     return store.edges()
 
 
+def extend_schema_graph_job(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Stores the graph of the earlier catalog export, then extends it with the later one."""
+    feeds = Feeds(spark, base_dir)
+    root = root or new_run_dir(spark, "schema_graph")
+    build_schema_graph(spark, feeds.catalog_columns, root)
+    return extend_schema_graph(spark, feeds.catalog_columns_later, root)
+
+
 def detach_delete_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Builds the stored graph, detaches every view and its columns, returns the remaining edges."""
     catalog = Feeds(spark, base_dir).catalog_columns
@@ -257,6 +278,14 @@ SELECT 'Table:' || a.table_name, 'Table:' || b.table_name, 'FOREIGN_KEY', a.colu
 FROM keys a JOIN keys b ON a.column_name = b.column_name AND a.table_name <> b.table_name
 """
 
+EXTEND_SCHEMA_GRAPH_SQL = f"""
+WITH later AS ({BUILD_SCHEMA_GRAPH_SQL.replace("catalog_columns", "catalog_columns_later")}),
+earlier AS ({BUILD_SCHEMA_GRAPH_SQL})
+SELECT *, true AS is_current FROM later
+UNION ALL
+SELECT *, false FROM (SELECT * FROM earlier EXCEPT SELECT * FROM later)
+"""
+
 SAMPLE_NODES_SQL = "SELECT * FROM (" + SCHEMA_GRAPH_VERTICES_SQL + ") ORDER BY id LIMIT 5"
 
 MATCH_PATTERN_SQL = """
