@@ -12,7 +12,8 @@ positions. Ranks are refined step by step, and what is unique at a step drops ou
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -170,45 +171,58 @@ def _cut(text: bytes, runs: list[tuple[int, int]]) -> tuple[bytes, int, int]:
     return b"".join(kept), removed, spans
 
 
-def drop_repeated_bytes(docs: DataFrame) -> DataFrame:
-    """Remove from each text every byte within a string of ``LENGTH`` bytes that also starts earlier.
-
-    Returns doc_id, kept (the remaining UTF-8 bytes, which a cut may leave inside a character), n_bytes,
-    n_removed and n_spans for every row of ``docs`` (doc_id, text). Strings are judged on the input. Null
-    texts count as empty. ``doc_id`` must be an integer key.
-    """
+def _cut_texts(docs: DataFrame, checksums: bool) -> DataFrame:
+    """What is left of every text, or only its checksum, with the counts of what was removed."""
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     runs = stored(repeated_runs(docs).groupBy("doc_id")
                   .agg(F.collect_list(F.struct("low", "high")).alias("runs")), "repeated_runs")
     has_runs = docs.sparkSession.sparkContext.broadcast(
         key_filter(runs.select(F.xxhash64("doc_id").alias("key"))))
     marked = docs.withColumn("key", F.xxhash64("doc_id"))
+    result, kind = ("kept_sha256", "string") if checksums else ("kept", "binary")
+
+    def chosen(batch: pa.RecordBatch, wanted: bool) -> pa.RecordBatch:
+        return batch.filter(pa.array(passes_filter(has_runs.value, batch["key"].to_numpy()) == wanted))
 
-    def select(batches: Iterator[pa.RecordBatch], wanted: bool) -> Iterator[pa.RecordBatch]:
+    def with_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(passes_filter(has_runs.value, batch["key"].to_numpy()) == wanted))
+            yield chosen(batch, True).select(["doc_id", "text"])
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def without_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for text, runs in zip(batch["text"], batch["runs"]):
-                content = (text.as_py() or "").encode()
-                found.append((len(content), *_cut(content, [(x["low"], x["high"]) for x in runs.as_py() or ()])))
-            size, kept, removed, spans = zip(*found) if found else ((),) * 4
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(kept, pa.binary()), pa.array(size, pa.int64()),
-                 pa.array(removed, pa.int64()), pa.array(spans, pa.int64())],
-                names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
-
-    kind = "doc_id long, text string, key long"
-    clean = (marked.mapInArrow(lambda x: select(x, False), kind)
-             .withColumn("runs", F.lit(None).cast(runs.schema["runs"].dataType)))
-    rest = marked.mapInArrow(lambda x: select(x, True), kind).join(runs, "doc_id", "left")
-    return (clean.unionByName(rest).select("doc_id", "text", "runs")
-            .mapInArrow(cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"))
+            batch = chosen(batch, False)
+            yield from cut([batch.append_column("runs", pa.nulls(batch.num_rows))])
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch["text"]):
+                found = []
+                for row, own in enumerate(batch["runs"].slice(part.first, part.n_rows)):
+                    text = part.text(row)
+                    kept, removed, spans = _cut(text, [(x["low"], x["high"]) for x in own.as_py() or ()])
+                    found.append((hashlib.sha256(kept).hexdigest() if checksums else kept, len(text), removed, spans))
+                kept, *counts = zip(*found)
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].slice(part.first, part.n_rows), pa.array(kept, pa.string() if checksums else pa.binary()),
+                     *(pa.array(x, pa.int64()) for x in counts)], names=["doc_id", result, "n_bytes", "n_removed", "n_spans"])
+
+    schema = f"doc_id long, {result} {kind}, n_bytes long, n_removed long, n_spans long"
+    rest = marked.mapInArrow(with_runs, "doc_id long, text string").join(runs, "doc_id", "left")
+    return (marked.mapInArrow(without_runs, schema)
+            .unionByName(rest.select("doc_id", "text", "runs").mapInArrow(cut, schema)))
+
+
+def drop_repeated_bytes(docs: DataFrame) -> DataFrame:
+    """Remove from each text every byte within a string of ``LENGTH`` bytes that also starts earlier.
+
+    Returns doc_id, kept (the remaining UTF-8 bytes, which a cut may leave inside a character), n_bytes,
+    n_removed and n_spans for every row of ``docs`` (doc_id, text). Strings are judged on the input. Null
+    texts count as empty. ``doc_id`` must be an integer key.
+    """
+    return _cut_texts(docs, checksums=False)
 
 
 def drop_repeated_bytes_job(spark: SparkSession, folder: str) -> DataFrame:
     """What is removed from every document of the folder, with a checksum of what is left."""
-    return (drop_repeated_bytes(read_documents(spark, folder))
-            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
+    return (_cut_texts(read_documents(spark, folder), checksums=True)
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"))
