@@ -8,57 +8,30 @@ open sequences finds that sequence in logarithmic time.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Tokenizer
 
 from martgraph.llm.frames import free_name, read_documents, stored
+from martgraph.llm.tokens import ByteLevelTokenizer, segments, tokenizer_path
+from martgraph.llm.words import text_slices
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 #: Mean number of pieces packed together; larger groups pad less and take longer.
 GROUP_PIECES = 4096
-#: Distinct word pieces whose ids a task remembers before it starts afresh.
-REMEMBERED_PIECES = 400_000
-
-#: How byte-level BPE tokenizers split a text before merging; merges never cross these pieces.
-PIECE_PATTERN = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-
-
-class TokenIds(dict):
-    """Token ids of texts as little-endian 32-bit bytes, by looking up each distinct word piece."""
-
-    def __init__(self, tokenizer_file: str):
-        super().__init__()
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
-
-    def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED_PIECES:
-            self.clear()
-        found = self[piece] = self._encode(piece)
-        return found
-
-    def of(self, text: str) -> bytes:
-        if any(x in text for x in self.special):
-            return self._encode(text)
-        return b"".join(map(self.__getitem__, PIECE_PATTERN.findall(text)))
+#: Bytes of text that are tokenised at once.
+SLICE_BYTES = 1 << 21
 
 
 def default_tokenizer_file() -> str:
     """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return tokenizer_path("byte_bpe_50k.json")
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -68,36 +41,32 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE_TO
     document) and ids (little-endian unsigned 32-bit). Each document ends with an end-of-document id,
     which is all that a null or empty text yields. The tokenizer must be a byte-level BPE.
     """
-    columns = ["doc_id", "start", "length", "doc_tokens", "ids"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TokenIds(tokenizer_file)
-        end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
+        tokenizer = ByteLevelTokenizer(tokenizer_file)
         for batch in batches:
-            rows: list[tuple] = []
-            size = 0
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = encoder.of(text.as_py() or "") + end
-                for start in range(0, len(ids), 4 * length):
-                    part = ids[start:start + 4 * length]
-                    rows.append((doc_id, start // 4, len(part) // 4, len(ids) // 4, part))
-                size += len(ids)
-                if size > 1 << 23:
-                    yield _batch(rows, columns)
-                    rows, size = [], 0
-            if rows:
-                yield _batch(rows, columns)
+            for part in text_slices(batch["text"], SLICE_BYTES):
+                words, n_words = segments(part, whole=True)
+                known = tokenizer.ids(words.dictionary)
+                ids = pc.list_flatten(known.take(words.indices)).to_numpy()
+                n_ids = np.append(0, np.cumsum(pc.list_value_length(known).to_numpy()[words.indices.to_numpy()]))
+                ends = n_ids[np.append(0, np.cumsum(n_words))]
+                ids = np.insert(ids, ends[1:], END_OF_DOCUMENT).astype("<u4")
+                ends = ends + np.arange(len(ends))
+                tokens = np.diff(ends)
+                n_pieces = -(-tokens // length)
+                row = np.repeat(np.arange(part.n_rows), n_pieces)
+                start = (np.arange(len(row)) - np.repeat(np.cumsum(n_pieces) - n_pieces, n_pieces)) * length
+                places = np.append(ends[row] + start, len(ids)).astype(np.int32)
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": batch["doc_id"].take(pa.array(part.first + row)), "start": start,
+                    "length": np.diff(places).astype(np.int64), "doc_tokens": tokens[row],
+                    "ids": pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(4 * places), pa.py_buffer(ids)])})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
-def _batch(rows: list[tuple], columns: list[str]) -> pa.RecordBatch:
-    kinds = [pa.int64()] * 4 + [pa.binary()]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], names=columns)
-
-
 def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Sequence number and offset of each piece; pieces longer than ``capacity`` are not allowed."""
     leaves = 1 << max(0, int(len(lengths) - 1).bit_length())
