@@ -86,10 +86,11 @@ def parity_sketches(sizes: np.ndarray, rows: np.ndarray, hashes: np.ndarray) ->
 
 
 def _index_entries(docs: DataFrame) -> DataFrame:
-    """Index entries (token, doc_id, size, place, hub, sketch) of every text.
+    """Index entries (token, doc_id, size_and_place, hub, sketch) of every text.
 
-    Place counts a set's shingles from the rarest. One entry per text stands for its whole set and has
-    its sketch; texts of a task with a set seen before in that task only point to the first such text.
+    Place counts a set's shingles from the rarest; it shares a number with the set's size, as most of what
+    is shuffled are these entries. One entry per text stands for its whole set. Only that has a sketch and a
+    hub, the first text of the task with the same set.
     """
     frequent = frequent_shingles(docs)
     by_value = np.argsort(frequent)
@@ -121,17 +122,23 @@ def _index_entries(docs: DataFrame) -> DataFrame:
                 use = first[rows] & (place < prefix[rows])
                 token = np.concatenate([keys, hashes[use]]).view(np.int64)
                 lengths, sketches = parity_sketches(sizes * first, rows[first[rows]], hashes[first[rows]])
-                ends = np.cumsum(np.concatenate([[0], lengths, np.zeros(use.sum(), np.int64)]))
+                alone = np.arange(len(token)) >= len(ids)
+                ends = np.cumsum(np.concatenate([[0], lengths, np.zeros(use.sum(), np.int64)])).astype(np.int32)
+                size = np.concatenate([sizes, sizes[rows[use]]])
+                at_place = np.concatenate([np.where(first, WHOLE_SET, COPY), place[use]])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(token), pa.array(np.concatenate([ids, ids[rows[use]]])),
-                     pa.array(np.concatenate([sizes, sizes[rows[use]]]).astype(np.int32)),
-                     pa.array(np.concatenate([np.where(first, WHOLE_SET, COPY), place[use]]).astype(np.int32)),
-                     pa.array(np.concatenate([copy_of, ids[rows[use]]])),
-                     pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(sketches.view(np.int64)))],
-                    names=["token", "doc_id", "size", "place", "hub", "sketch"])
+                    [pa.array(token), pa.array(np.concatenate([ids, ids[rows[use]]])), pa.array((at_place << 32) | size),
+                     pa.array(np.append(copy_of, np.zeros(use.sum(), np.int64)), mask=alone),
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(sketches.view(np.int64)), mask=pa.array(alone))],
+                    names=["token", "doc_id", "size_and_place", "hub", "sketch"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        index, "token long, doc_id long, size int, place int, hub long, sketch array<long>")
+        index, "token long, doc_id long, size_and_place long, hub long, sketch array<long>")
+
+
+def _unpacked(size_and_place: Column) -> tuple[Column, Column]:
+    return (size_and_place.bitwiseAND(0xFFFFFFFF).cast("int").alias("size"),
+            F.shiftright(size_and_place, 32).cast("int").alias("place"))
 
 
 def _similar(overlap: Column, size_a: Column, size_b: Column) -> Column:
@@ -224,11 +231,13 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     of_list = Window.partitionBy("token")
+    packed = F.col("size_and_place")
     entries = stored(
         _index_entries(docs)
-        .withColumn("first", F.min(F.when(F.col("place") >= WHOLE_SET, F.struct("doc_id", "size", "place")))
-                    .over(of_list))
+        .withColumn("first", F.min(F.when(packed >= WHOLE_SET << 32, F.struct("doc_id", "size_and_place"))).over(of_list))
         .withColumn("last", F.max("doc_id").over(of_list))
+        .select("token", "doc_id", *_unpacked(packed), "hub", "sketch", "last",
+                F.struct("first.doc_id", *_unpacked(F.col("first.size_and_place"))).alias("first"))
         .filter((F.col("place") < 0) | (F.col("first.doc_id") < F.col("last"))), "shingle_index")
     texts = entries.filter("place < 0")
     filled = texts.filter("size > 0")
