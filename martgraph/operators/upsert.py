@@ -4,8 +4,7 @@ The store appends, per batch, only the rows that are newer than every stored ver
 (an anti join on the key with ``stored.updated_at >= new.updated_at``), and records the batch's
 greatest ``updated_at`` in a progress table. Reading takes the latest stored version per key. So a
 repeated or replayed batch appends nothing, batch order and split do not change the result, and a
-job that stops between batches resumes from the recorded progress. ``compact`` rewrites the current
-rows as a new snapshot when the appended history grows large.
+job that stops between batches resumes from the recorded progress.
 """
 
 from __future__ import annotations

@@ -53,12 +53,16 @@ class IncrementalLineLoad:
     def run(self, feed: DataFrame, bounds: list, stop_after: int | None = None) -> None:
         """Process the part of the feed after the last completed increment, cut at ``bounds``.
 
-        The bounds may differ from those of earlier runs, as they do once the feed has grown.
+        The bounds may differ from those of earlier runs, as they do once the feed has grown. Lines can reach the
+        feed long after they were written, so each run's first increment also takes older lines not yet stored.
         ``stop_after`` ends the run after that many increments.
         """
         lower = self.loaded_up_to()
         number = max(self.completed(), default=-1) + 1
         ahead = [upper for upper in bounds if lower is None or upper > lower]
+        if bounds and not ahead:
+            ahead = [lower]
+        lower = None
         for i, upper in enumerate(ahead[:stop_after]):
             rows = feed.filter(F.col("updated_at") <= F.lit(upper))
             if lower is not None:

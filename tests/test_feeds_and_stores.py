@@ -43,6 +43,14 @@ def test_load_resumes_on_a_grown_feed(spark, sf001):
     assert_same_rows(load.table(), duck(sf001, "SELECT DISTINCT * FROM order_lines"))
 
 
+def test_load_takes_lines_that_reach_the_feed_late(spark, sf001):
+    feed = spark.read.schema(feed_schema("order_lines")).parquet(f"{sf001}/order_lines.parquet")
+    load = IncrementalLineLoad(spark, new_run_dir(spark, "test_late_lines"))
+    for delivered in ("order_line_id like '%3'", "order_line_id not like '%7'", "true"):
+        load.run(feed.filter(delivered), increment_bounds(feed, 2))
+    assert_same_rows(load.table(), duck(sf001, "SELECT DISTINCT * FROM order_lines"))
+
+
 def test_schema_graph_is_kept_between_runs(spark, sf001):
     root = new_run_dir(spark, "test_graph_store")
     first = build_schema_graph_job(spark, sf001, root).count()
