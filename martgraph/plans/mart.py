@@ -20,7 +20,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from martgraph.functions.keys import TWO_POW_32
 from martgraph.plans import generate
 from martgraph.plans.sales import customer_product, product_competitor, product_region
 from martgraph.session import new_run_dir
@@ -98,12 +97,6 @@ def load_sales_mart(spark: SparkSession, feeds: Feeds, out_dir: str) -> DataFram
                                           "rows_quarantined bigint")
 
 
-def _keyed_sql(seed: int, draw: str, key_sql: str) -> str:
-    """SQL form of the keyed uniform draw of ``martgraph.functions.keys``."""
-    return (f"(CAST(conv(substring(md5(concat_ws(':', '{seed}', '{draw}', {key_sql})), 1, 8), "
-            f"16, 10) AS DOUBLE) / {TWO_POW_32})")
-
-
 def rebuild_demo_mart(spark: SparkSession, feeds: Feeds, database: str,
                       seed: int = generate.DEFAULT_SEED,
                       as_of: dt.date = generate.DEFAULT_AS_OF) -> DataFrame:
@@ -151,11 +144,9 @@ def rebuild_demo_mart(spark: SparkSession, feeds: Feeds, database: str,
                round(sum(units) / count(*), 2) AS growth_rate
         FROM sold JOIN {db}.orders USING (order_id)
         GROUP BY product_id, region_id""")
-    share = _keyed_sql(seed, "overlap_score", "concat_ws(':', product_id, competitor_id)")
-    spark.sql(f"""
-        CREATE OR REPLACE VIEW {db}.product_competitor AS
-        WITH pairs AS (SELECT product_id, competitor_id FROM {db}.competitors CROSS JOIN {db}.products)
-        SELECT *, round(100 * {share}, 2) AS overlap_score FROM pairs""")
+    overlap = f"{location}/product_competitor"
+    product_competitor(stored("products"), stored("competitors"), seed=seed).write.parquet(overlap)
+    spark.sql(f"CREATE OR REPLACE VIEW {db}.product_competitor AS SELECT * FROM parquet.`{overlap}`")
 
     counts = [stored(t).agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(t).alias("table_name"), "row_count") for t in LOAD_ORDER]
