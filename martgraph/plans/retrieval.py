@@ -33,14 +33,20 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(f"({WORD})"), F.lit(1))
 
 
+def casefolded_words(rows: DataFrame, text: str) -> DataFrame:
+    """The case-folded words of a text column, each with the other columns of its row."""
+    others = [x for x in rows.columns if x != text]
+    found = rows.select(F.explode(words(text)).alias("word"), *others).distinct()
+    return found.select(F.pandas_udf(_casefold, "string")("word").alias("word"), *others)
+
+
 def table_words(catalog: DataFrame) -> DataFrame:
     """The inverted index of a catalog: each (word, table_name) once."""
     comments = (catalog.filter(~is_header()).groupBy("table_name", "column_name")
                 .agg(F.min_by("comment", "ordinal").alias("comment")))
     texts = (catalog.select("table_name", F.col("table_name").alias("text")).distinct()
              .unionByName(comments.select("table_name", F.concat_ws(" ", "column_name", "comment").alias("text"))))
-    found = texts.select(F.explode(words("text")).alias("word"), "table_name").distinct()
-    return found.select(F.pandas_udf(_casefold, "string")("word").alias("word"), "table_name").distinct()
+    return casefolded_words(texts, "text").distinct()
 
 
 def retrieve_schema_context(catalog: DataFrame, questions: list[str], k: int = TABLES_PER_QUESTION) -> DataFrame:

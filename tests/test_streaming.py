@@ -3,16 +3,19 @@ over a feed split into several files."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql import functions as F, types as T
 
+from martgraph.operators.upsert import UpsertStore
 from martgraph.session import new_run_dir
 from martgraph.sources.schemas import feed_schema
 from martgraph.streaming import jobs
 from martgraph.streaming.incremental import IncrementalLineLoad, increment_bounds
+from martgraph.streaming.overdue import STREAM_OVERDUE_ORDERS_SQL, stream_overdue_orders_job
 from tests.conftest import assert_same_rows, duck
 
 CASES = [
@@ -103,3 +106,38 @@ def test_incremental_load_resumes_and_ignores_retries(spark, sf01):
     load.run(feed, bounds)
     assert load.completed() == {0, 1, 2, 3, 4}
     assert_same_rows(load.table(), duck(sf01, "SELECT DISTINCT * FROM order_lines"))
+
+
+def test_overdue_orders_over_several_runs(spark, sf001):
+    folder, root = new_run_dir(spark, "test_overdue_feeds"), new_run_dir(spark, "test_overdue_store")
+    for upper in ("2024-02-01", "2025-01-15", "2030-01-01"):
+        for feed in ("customer_orders", "shipments"):
+            rows = spark.read.schema(feed_schema(feed)).parquet(f"{sf001}/{feed}.parquet")
+            lower = {"2024-02-01": "1900-01-01", "2025-01-15": "2024-02-01", "2030-01-01": "2025-01-15"}[upper]
+            (rows.filter(f"updated_at >= '{lower}' and updated_at < '{upper}'").coalesce(1)
+             .write.mode("append").parquet(f"{folder}/{feed}.parquet"))
+        found = stream_overdue_orders_job(spark, folder, root)
+        limit = f"WITH customer_orders AS (SELECT * FROM main.customer_orders WHERE updated_at < '{upper}'), " \
+                f"shipments AS (SELECT * FROM main.shipments WHERE updated_at < '{upper}'),"
+        assert_same_rows(found, duck(sf001, STREAM_OVERDUE_ORDERS_SQL.replace("WITH", limit, 1)))
+    assert_same_rows(stream_overdue_orders_job(spark, folder, root), duck(sf001, STREAM_OVERDUE_ORDERS_SQL))
+
+
+def test_store_reads_only_touched_buckets_and_compacts(spark):
+    schema = T.StructType.fromDDL("k long, v string, updated_at timestamp")
+    store = UpsertStore(spark, new_run_dir(spark, "test_buckets"), schema, "k")
+
+    def rows(version, keys):
+        return spark.createDataFrame([(k, f"v{version}", dt.datetime(2024, 1, version)) for k in keys], schema)
+
+    for version in (1, 2, 3):
+        store.merge(rows(version, range(0, 40, version)))
+    expected = {(k, "v3" if k % 3 == 0 else "v2" if k % 2 == 0 else "v1") for k in range(40)}
+    assert store.history().count() > 40
+    store.compact(buckets=5)
+    assert store.history().count() == 40
+    again = UpsertStore(spark, store.root, schema, "k")
+    again.merge(rows(2, range(40)))
+    again.merge(rows(4, [7]))
+    assert {(r.k, r.v) for r in again.read().collect()} == {x for x in expected if x[0] % 3 == 0} | {
+        (k, "v2") for k in range(40) if k % 3 and k != 7} | {(7, "v4")}
