@@ -68,6 +68,7 @@ def test_draw_ignores_the_order_of_rows(spark):
 
 def _named(tables: dict[str, pd.DataFrame], questions: list[str]) -> set:
     found = defaultdict(lambda: (set(), set()))
+    phrases = {x: phrases_of(x) for x in questions}
     for name, rows in tables.items():
         for column in rows.columns:
             for row, cell in enumerate(rows[column]):
@@ -75,7 +76,7 @@ def _named(tables: dict[str, pd.DataFrame], questions: list[str]) -> set:
                     if isinstance(value, str):
                         own = " ".join(x.casefold() for x in regex.findall(WORD, value))
                         for question in questions:
-                            if own and own in phrases_of(question):
+                            if own and own in phrases[question]:
                                 spellings, holders = found[question, name, column, own]
                                 spellings.add(value)
                                 holders.add(row)

@@ -56,8 +56,7 @@ def test_clear_communities_are_found_in_any_order(spark):
     assert communities(spark.createDataFrame([], "customer string, product string, weight long")).count() == 0
 
 
-@pytest.mark.parametrize("k", [5])
-def test_entity_context_equals_a_dense_solution(spark, sf001, k):
+def test_entity_context_equals_a_dense_solution(spark, sf001, k=5):
     feeds = Feeds(spark, sf001)
     edges = sales_entity_edges(feeds.customer_orders, feeds.order_lines, feeds.customers, feeds.products,
                                feeds.product_taxonomy, feeds.campaign_responses).select("src", "dst").cache()
@@ -77,7 +76,7 @@ def test_entity_context_equals_a_dense_solution(spark, sf001, k):
             score = np.linalg.solve(np.eye(len(nodes)) - 0.5 * step, 0.5 * named / named.sum()).round(10)
             for label in {x.split(":")[0] for x in nodes}:
                 own = [i for i in np.argsort(-score, kind="stable") if nodes[i].startswith(label + ":") and score[i] > 0]
-                expected |= {(question, label, r + 1, nodes[i], name.get(nodes[i]), bool(named[i]), round(score[i], 9))
+                expected |= {(question, label, r + 1, nodes[i], name.get(nodes[i]), bool(named[i])): score[i]
                              for r, i in enumerate(own[:k])}
-    found = retrieve_entity_context(edges, names, QUESTIONS, k).withColumn("score", F.round("score", 9)).collect()
-    assert {tuple(r) for r in found} == expected and expected
+    found = {tuple(r)[:6]: r.score for r in retrieve_entity_context(edges, names, QUESTIONS, k).collect()}
+    assert found == pytest.approx(expected, abs=1.5e-10) and expected
