@@ -29,7 +29,7 @@ from martgraph.sources.tables import table_path
 
 #: Share of an item's words that may be inserted, deleted or replaced in a leak.
 EDITED_SHARE = 0.2
-#: Items with fewer words say too little to be recognised and are left out.
+#: Items with fewer words are found too, but a document may well hold them by chance, so it isn't dropped for them.
 LEAST_WORDS = 5
 #: Positions of the embedding that must agree, and the chance that two do in a leak.
 SAMPLED = 2
@@ -77,7 +77,7 @@ class Items:
         for part in text_slices(rows["text"]):
             found = words_of(part, fold_case=True)
             for row, first, n in zip(range(part.n_rows), found.firsts, found.counts):
-                if n >= LEAST_WORDS:
+                if n:
                     ids.append(rows["item_id"][part.first + row].as_py())
                     words.append(found.hashes[first:first + n])
         lengths = np.array([len(x) for x in words], int)
@@ -211,7 +211,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. Returns doc_id, item_id, distance (words
     inserted, deleted or replaced), and the start and end character of the place. Case and white space are
     ignored. Null and empty texts hold nothing; repeated rows are searched row by row, and repeated items
-    are found once each. Items of fewer than ``LEAST_WORDS`` words are not looked for.
+    are found once each. Items of fewer than five words must match word for word; those without words are not found.
     """
     kind = "doc_id long, item_id long, distance long, start long, end long"
     docs = docs.select(F.col("doc_id").cast("long"), "text")
@@ -246,9 +246,10 @@ def _leaks_of(docs: DataFrame, items: Items, kind: str) -> DataFrame:
     return docs.mapInArrow(search, kind)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item, with their columns unchanged."""
-    leaking = benchmark_leaks(docs, benchmark).select("doc_id").distinct()
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark item of ``least_words`` words or more, with their columns unchanged."""
+    items = benchmark.filter(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")) >= least_words)
+    leaking = benchmark_leaks(docs, items).select("doc_id").distinct()
     return docs.join(leaking, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -33,10 +33,11 @@ SECRET_WORDS = "token|secret|password|passwd|pwd|credential|bearer|authorization
 HARMLESS_WORDS = "sha1|sha256|md5|checksum|digest|commit|revision|uuid|version|integrity|example|phone|card|isbn"
 
 #: What stands before a value assigned to a name like those above. The short look back comes first, as few places pass it.
-_ASSIGNED = (r"""(?<=[:=>]\s{0,2}["'`]?)(?<=(?i:""" + SECRET_WORDS + r""")s?(?:[_-][\w-]{0,20})?["'\]]{0,2}"""
+#: Look-behinds need a bound; no common language has names of more than 200 characters after such a word.
+_ASSIGNED = (r"""(?<=[:=>]\s{0,2}["'`]?)(?<=(?i:""" + SECRET_WORDS + r""")s?(?:[_-][\w-]{0,200})?["'\]]{0,2}"""
              r"""\s{0,3}[:=]{1,2}>?\s{0,2}["'`]?)(?!(?i:bearer|basic)\s)""")
 #: Such a value up to its closing quote or the next white space, whatever its length and alphabet.
-_VALUE = (r"""(?:(?<=")(?:[^"\\\n]++|\\.){1,200}+(?=")|(?<=')(?:[^'\\\n]++|\\.){1,200}+(?=')|(?<=`)[^`\n]++(?=`)"""
+_VALUE = (r"""(?:(?<=")(?:[^"\\\n]++|\\.)++(?=")|(?<=')(?:[^'\\\n]++|\\.)++(?=')|(?<=`)[^`\n]++(?=`)"""
           r"""|[^\s"'`](?:\S*[^\s"'`,;])?)""")
 #: Elsewhere, at least 16 characters of the alphabets that keys are written in, with a digit among them. The name
 #: and the sign of an assignment are not part of them.
