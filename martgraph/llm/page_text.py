@@ -25,7 +25,7 @@ LEAST_PAGES = 10
 SUPPORT = 0.9
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select|title)\b.*?(?:</\1\s*>|\Z)
-    |<!\w[^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S | re.I | re.X)
+    |<!\w[^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)>""", re.S | re.I | re.X)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -39,8 +39,10 @@ _FURNITURE_TAGS = {"nav", "footer", "aside", "form", "button", "head", "dialog",
 _FURNITURE_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment",
                     "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer",
                     "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup",
-                    "promo", "promotion", "related", "replies", "search", "share", "sharing", "sidebar", "signup",
+                    "promo", "promotion", "related", "replies", "share", "sharing", "sidebar", "signup",
                     "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+#: Words that mark furniture around an article, but within one may name its subject.
+_OUTER_NAMES = {"search"}
 
 
 class Block:
@@ -115,10 +117,9 @@ def read_blocks(html: str) -> tuple[list[Block], list[tuple[str, ...]]]:
     return blocks, elements
 
 
-def _is_furniture(label: str) -> bool:
-    tag, *names = label.split(".")
-    return tag in _FURNITURE_TAGS or (tag not in ("html", "body", "article", "main")
-                                      and not _FURNITURE_NAMES.isdisjoint(names))
+def _is_furniture(label: str, names: set[str]) -> bool:
+    tag, *own = label.split(".")
+    return tag in _FURNITURE_TAGS or (tag not in ("html", "body", "article", "main") and not names.isdisjoint(own))
 
 
 def _key(path: tuple[str, ...], text: str = "") -> int:
@@ -128,21 +129,24 @@ def _key(path: tuple[str, ...], text: str = "") -> int:
 def article_text(html: str, template: dict[int, bool]) -> str:
     """The page's text without furniture.
 
-    ``template`` maps the keys of the host's menu slots and template texts to True. Slots inside an article
-    or main element are never menus, as articles have lists of links of their own.
+    ``template`` maps the keys of the host's menu slots and template texts to True. Neither counts inside an article
+    element: articles have lists of links of their own, and headings such as "Summary" that all articles share.
     """
     blocks, _ = read_blocks(html)
+    names, in_article = _FURNITURE_NAMES, False
     for container in ("article", "main"):
         own = [x for x in blocks if any(y.split(".")[0] == container for y in x.path)]
         if own:
+            in_article = container == "article"
             break
     else:
+        names = names | _OUTER_NAMES
         own = [x for x in blocks if not any(y.split(".")[0] == "header" for y in x.path)
                and not template.get(_key(x.path))]
     return "\n".join(
         x.text for x in own
-        if not any(map(_is_furniture, x.path))
-        and not template.get(_key(x.path, x.text)))
+        if not any(_is_furniture(y, names) for y in x.path)
+        and (in_article or not template.get(_key(x.path, x.text))))
 
 
 def host_templates(pages: DataFrame) -> DataFrame:

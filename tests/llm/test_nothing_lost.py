@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import random
+import time
 
 import pytest
 
-from martgraph.llm import contamination, repeated_passages, secrets
+from martgraph.llm import contamination, page_text, repeated_passages, secrets
 
 
 def _words(rng: random.Random, n: int) -> list[str]:
@@ -55,3 +56,17 @@ def test_short_benchmark_items_match_word_for_word(spark):
 def test_names_and_values_of_any_length(spark, text, value):
     docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
     assert [r.candidate for r in secrets.find_candidates(docs).collect()] == [value]
+
+
+def test_parts_that_all_articles_share_stay(spark):
+    page = ("<div><p>All rights reserved</p></div><article><h2>Summary</h2><p>Story {0}</p>"
+            "<div class=search><p>How to search</p></div></article>")
+    rows = [(i, "http://f.example/x", page.format(i)) for i in range(12)]
+    found = page_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Summary\nStory {i}\nHow to search" for i in range(12)}
+
+
+def test_many_unclosed_tags_take_little_time():
+    start = time.process_time()
+    page_text.read_blocks("<p>Story</p>" + "<a href=x " * 100_000)
+    assert time.process_time() - start < 1
