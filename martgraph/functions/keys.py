@@ -29,3 +29,14 @@ def keyed_int(seed: int | str, draw: str, key: Column | str, low: int, high: int
     """Uniform whole number in [low, high] determined by (seed, draw name, row key)."""
     span = high - low + 1
     return (F.lit(low) + F.floor(keyed_uniform(seed, draw, key) * span)).cast("int")
+
+
+def keyed_position(seed: int | str, draw: str, key: Column | str, count: int) -> Column:
+    """Uniform position in [0, count) determined by (seed, draw name, row key), for counts up to 2**50.
+
+    Reads 13 hex digits of the hash, so that every position of a table of 10**11 rows can come up.
+    """
+    k = F.col(key) if isinstance(key, str) else key
+    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit(draw), k.cast("string")))
+    share = F.conv(F.substring(digest, 1, 13), 16, 10).cast("double") / F.lit(float(1 << 52))
+    return F.floor(share * F.lit(float(count))).cast("long")

@@ -2,22 +2,26 @@
 
 Each generator is a distributed ``range -> project`` job. Every random value is a keyed draw on
 (seed, draw name, row number), so the same seed gives the same rows whatever the partitioning or
-cluster size. Foreign keys are drawn uniformly from the distinct keys of a parent table: the keys are
-numbered 1..K by a distributed rank, each row draws a number, and an equi-join fetches the key.
+cluster size. Foreign keys are drawn uniformly from the distinct keys of a parent table: each row draws
+a position, counts per hash bucket say where it lies, and an equi-join fetches the key.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import math
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from martgraph.functions.keys import keyed_int, keyed_uniform, padded_id
-from martgraph.operators.ranking import global_rank
+from martgraph.functions.keys import keyed_int, keyed_position, keyed_uniform, padded_id
 from martgraph.sources.tables import Feeds
 
 DEFAULT_SEED = 42
 DEFAULT_AS_OF = dt.date(2026, 1, 1)
+#: Hash buckets of a parent's keys; their sizes are the only thing about the keys that reaches the driver.
+BUCKETS = 1 << 14
 
 # Fixed values of the demonstration data set: carriers, shipment statuses, return reasons and
 # response types, with the probabilities documented on each generator.
@@ -25,22 +29,35 @@ CARRIERS = ["DHL", "FedEx"]
 RETURN_REASONS = ["Defective", "Wrong Item", "Customer Dissatisfaction"]
 
 
-def numbered_keys(parent: DataFrame, key: str) -> tuple[DataFrame, int]:
-    """Distinct keys of ``parent`` numbered 1..K in binary string order, and K."""
-    keys = parent.select(F.col(key).alias("_key")).filter(F.col("_key").isNotNull()).distinct()
-    numbered = global_rank(keys, F.col("_key").asc(), name="_idx")
-    numbered = numbered.cache()
-    return numbered, numbered.count()
-
-
-def draw_key(rows: DataFrame, numbered: DataFrame, count: int, seed: int, draw: str,
-             row_key: str, out: str) -> DataFrame:
-    """Adds ``out``: a key drawn uniformly from ``numbered`` for every row."""
-    if count == 0:
-        return rows.withColumn(out, F.lit(None).cast("string"))
-    idx = keyed_int(seed, draw, row_key, 1, count).cast("long")
-    pick = numbered.select(F.col("_idx").alias(f"_{out}_idx"), F.col("_key").alias(out))
-    return rows.withColumn(f"_{out}_idx", idx).join(pick, f"_{out}_idx").drop(f"_{out}_idx")
+def key_buckets(parent: DataFrame, key: str) -> DataFrame:
+    """Every distinct non-null key of ``parent`` with the hash bucket it falls into."""
+    return (parent.select(key).filter(F.col(key).isNotNull()).distinct()
+            .withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(BUCKETS))))
+
+
+def draw_key(rows: DataFrame, parent: DataFrame, key: str, seed: int, draw: str) -> DataFrame:
+    """Adds ``key``: one of the distinct keys of ``parent``, drawn uniformly for every row by its ``_i``.
+
+    Each row draws a position among all keys. The sizes of the hash buckets tell which bucket holds the position, and
+    only the keys of buckets that were drawn are sorted and numbered. A parent without keys gives nulls.
+    """
+    keys = key_buckets(parent, key)
+    sizes = sorted((r["_bucket"], r["count"]) for r in keys.groupBy("_bucket").count().collect())
+    if not sizes:
+        return rows.withColumn(key, F.lit(None).cast("string"))
+    ends = list(accumulate(size for _, size in sizes))
+    starts = rows.sparkSession.createDataFrame(
+        [(float(i), bucket, end - size) for i, ((bucket, size), end) in enumerate(zip(sizes, ends))],
+        "_slot double, _bucket long, _start long")
+    find = Bucketizer(splits=[-math.inf, *map(float, ends), math.inf], inputCol="_position", outputCol="_slot")
+    drawn = (find.transform(rows.withColumn("_position", keyed_position(seed, draw, "_i", ends[-1])))
+             .join(F.broadcast(starts), "_slot")
+             .withColumn("_place", F.col("_position") - F.col("_start") + 1)
+             .drop("_slot", "_start", "_position"))
+    place = F.row_number().over(Window.partitionBy("_bucket").orderBy(key))
+    numbered = (keys.join(F.broadcast(drawn.select("_bucket").distinct()), "_bucket", "left_semi")
+                .withColumn("_place", place.cast("long")))
+    return drawn.join(numbered, ["_bucket", "_place"]).drop("_bucket", "_place")
 
 
 def _ids(spark: SparkSession, n: int) -> DataFrame:
@@ -61,11 +78,9 @@ def generate_orders(customers: DataFrame, regions: DataFrame, n: int = 120, seed
     """Orders with a uniform customer and (independently) region, a date within the year before
     ``as_of`` and a total uniform in [100, 5100)."""
     spark = customers.sparkSession
-    cust, nc = numbered_keys(customers, "customer_id")
-    reg, nr = numbered_keys(regions, "region_id")
     rows = _ids(spark, n)
-    rows = draw_key(rows, cust, nc, seed, "orders.customer", "_i", "customer_id")
-    rows = draw_key(rows, reg, nr, seed, "orders.region", "_i", "region_id")
+    rows = draw_key(rows, customers, "customer_id", seed, "orders.customer")
+    rows = draw_key(rows, regions, "region_id", seed, "orders.region")
     return rows.select(padded_id("O", "_i").alias("order_id"), "customer_id",
                        _days_before(as_of, seed, "orders.date", 0, 364).alias("order_date"),
                        "region_id", _money(seed, "orders.total", 100, 5000, 12).alias("total_amount"))
@@ -76,11 +91,9 @@ def generate_order_lines(orders: DataFrame, products: DataFrame, n: int = 349,
     """Lines with a uniform order and product, quantity 1..5, unit price in [150, 950), a discount
     amount in [0, 15) and net = round(quantity x unit price - discount, 2)."""
     spark = orders.sparkSession
-    o, no = numbered_keys(orders, "order_id")
-    p, np_ = numbered_keys(products, "product_id")
     rows = _ids(spark, n)
-    rows = draw_key(rows, o, no, seed, "lines.order", "_i", "order_id")
-    rows = draw_key(rows, p, np_, seed, "lines.product", "_i", "product_id")
+    rows = draw_key(rows, orders, "order_id", seed, "lines.order")
+    rows = draw_key(rows, products, "product_id", seed, "lines.product")
     rows = rows.select("_i", "order_id", "product_id",
                        keyed_int(seed, "lines.quantity", "_i", 1, 5).alias("quantity"),
                        _money(seed, "lines.price", 150, 800, 10).alias("unit_price"),
@@ -98,8 +111,7 @@ def generate_shipments(orders: DataFrame, n: int = 249, seed: int = DEFAULT_SEED
     later whatever the status; Delivered with probability 0.8, each carrier with 0.5."""
     carriers = carriers or CARRIERS
     spark = orders.sparkSession
-    o, no = numbered_keys(orders, "order_id")
-    rows = draw_key(_ids(spark, n), o, no, seed, "shipments.order", "_i", "order_id")
+    rows = draw_key(_ids(spark, n), orders, "order_id", seed, "shipments.order")
     ship = _days_before(as_of, seed, "shipments.ship", 0, 299)
     return rows.select(
         padded_id("S", "_i").alias("shipment_id"), "order_id", ship.alias("ship_date"),
@@ -120,8 +132,7 @@ def generate_returns(order_lines: DataFrame, n: int = 99, lines_eligible: int =
     number = F.regexp_extract("order_line_id", r"(\d+)$", 1).cast("decimal(38,0)")
     eligible = (order_lines.select("order_line_id").distinct()
                 .orderBy(number.asc_nulls_last(), F.col("order_line_id")).limit(lines_eligible))
-    lines, nl = numbered_keys(eligible, "order_line_id")
-    rows = draw_key(_ids(spark, n), lines, nl, seed, "returns.line", "_i", "order_line_id")
+    rows = draw_key(_ids(spark, n), eligible, "order_line_id", seed, "returns.line")
     reason = (F.when(keyed_uniform(seed, "returns.reason1", "_i") < 0.4, reasons[0])
                .when(keyed_uniform(seed, "returns.reason2", "_i") < 0.7, reasons[1])
                .otherwise(reasons[2]))
@@ -137,11 +148,9 @@ def generate_campaign_responses(campaigns: DataFrame, customers: DataFrame, n: i
     """Responses of uniform customers to uniform campaigns dated 0..59 days before ``as_of``,
     Clicked with probability 0.6, else Purchased."""
     spark = campaigns.sparkSession
-    cam, ncam = numbered_keys(campaigns, "campaign_id")
-    cust, ncust = numbered_keys(customers, "customer_id")
     rows = _ids(spark, n)
-    rows = draw_key(rows, cam, ncam, seed, "responses.campaign", "_i", "campaign_id")
-    rows = draw_key(rows, cust, ncust, seed, "responses.customer", "_i", "customer_id")
+    rows = draw_key(rows, campaigns, "campaign_id", seed, "responses.campaign")
+    rows = draw_key(rows, customers, "customer_id", seed, "responses.customer")
     return rows.select(padded_id("RESP", "_i").alias("response_id"), "campaign_id", "customer_id",
                        _days_before(as_of, seed, "responses.date", 0, 59).alias("response_date"),
                        F.when(keyed_uniform(seed, "responses.type", "_i") < 0.6, "Clicked")

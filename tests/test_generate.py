@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from martgraph.functions.keys import keyed_position
 from martgraph.plans import generate
 from martgraph.sources.tables import Feeds
 
@@ -64,3 +65,20 @@ def test_returns_reach_only_lowest_numbered_lines(spark):
     ret = generate.generate_returns(lines, n=5000, lines_eligible=250, seed=9)
     numbers = ret.select(F.regexp_extract("order_line_id", r"(\d+)$", 1).cast("int").alias("k"))
     assert numbers.agg(F.max("k")).first()[0] <= 250
+
+
+def test_positions_beyond_32_bits(spark):
+    total = 10 ** 11
+    drawn = spark.range(20_000).select(keyed_position(5, "test", "id", total).alias("p"))
+    low, high, different, odd = drawn.agg(F.min("p"), F.max("p"), F.count_distinct("p"), F.avg(F.col("p") % 2)).first()
+    assert 0 <= low < total / 1000 and total * 0.999 < high < total
+    assert different > 19_990 and abs(odd - 0.5) < 0.02
+
+
+def test_keys_are_drawn_evenly_and_only_from_the_parent(spark):
+    parent = spark.createDataFrame([(f"K{i % 50}",) for i in range(200)] + [(None,)], "k string")
+    rows = spark.range(20_000).withColumnRenamed("id", "_i")
+    shares = {r.k: r["count"] for r in generate.draw_key(rows, parent, "k", 1, "test").groupBy("k").count().collect()}
+    assert set(shares) == {f"K{i}" for i in range(50)} and sum(shares.values()) == 20_000
+    assert all(300 < n < 500 for n in shares.values())
+    assert generate.draw_key(rows, parent.filter("k is null"), "k", 1, "test").filter("k is null").count() == 20_000
