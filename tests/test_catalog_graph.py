@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from martgraph.operators.graph import detach_delete
 from martgraph.plans import catalog, schema_graph
 from martgraph.session import new_run_dir
 from tests.conftest import assert_same_rows, duck
@@ -89,6 +90,16 @@ def test_detach_delete_leaves_no_dangling_edges(spark, sf01):
     assert store.vertices().count() == 0 and store.edges().count() == 0
 
 
+def test_detach_delete_keeps_every_other_edge(spark):
+    vertices = spark.createDataFrame([(x,) for x in "abcd"], "id string")
+    edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "d"), ("d", "a"), ("d", "c"), ("b", "b")],
+                                  "src string, dst string")
+    gone = spark.createDataFrame([("b",), ("b",), ("unknown",)], "id string")
+    kept_vertices, kept_edges = detach_delete(vertices, edges, gone)
+    assert sorted(r.id for r in kept_vertices.collect()) == ["a", "c", "d"]
+    assert sorted(map(tuple, kept_edges.collect())) == [("c", "d"), ("d", "a"), ("d", "c")]
+
+
 def _brute_force_graph(cat_pdf):
     cols = cat_pdf[~cat_pdf.column_name.str.startswith("#")]
     keys = cols[cols.column_name.str.endswith("_id")][["table_name", "column_name"]].drop_duplicates()
