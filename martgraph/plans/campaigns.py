@@ -6,7 +6,7 @@ aggregated per campaign with partial aggregation, which absorbs campaigns that d
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from martgraph.functions.text import fold, squash
 from martgraph.operators.versions import latest_by_key
@@ -44,25 +44,34 @@ def campaign_attributed_revenue(responses: DataFrame, orders: DataFrame, lines:
                                 window_days: int = 30) -> DataFrame:
     """Orders placed by responders within ``window_days`` after a response to the campaign.
 
-    The date-range join is written as an equi-join: each response is expanded to the
-    ``window_days + 1`` days it covers and matched to orders on (customer, day), so a customer with
-    many orders and responses never meets all of them pairwise.
+    Both sides are reduced before they meet: a customer's orders to one row per day, their responses to
+    a campaign to the periods that these cover without a gap. A day lies in at most one period of a
+    campaign, so no order counts twice, and a customer with many orders and responses adds few rows.
+    The join never broadcasts a side, as responses grow with the feeds.
     """
-    r = (responses.select("campaign_id", "customer_id", "response_date")
-         .filter(F.col("response_date").isNotNull())
-         .select("campaign_id", "customer_id", "response_date").distinct()
-         .select("campaign_id", "customer_id",
-                 F.explode(F.sequence(F.col("response_date"),
-                                      F.date_add("response_date", window_days))).alias("_day"))
-         .select("campaign_id", "customer_id", "_day").distinct())
-    o = current_orders(orders, ["customer_id", "order_date"]).filter(F.col("order_date").isNotNull())
-    hits = (o.join(r, (o["customer_id"] == r["customer_id"]) & (o["order_date"] == r["_day"]))
-             .select("campaign_id", o["order_id"], o["customer_id"]).distinct())
+    r = responses.select("campaign_id", "customer_id", "response_date").filter(
+        F.col("response_date").isNotNull()).distinct()
+    by_day = Window.partitionBy("campaign_id", "customer_id").orderBy("response_date")
+    gap = F.datediff("response_date", F.lag("response_date").over(by_day)) > window_days
+    periods = (r.withColumn("_gap", F.coalesce(gap, F.lit(True)).cast("int"))
+               .withColumn("_period", F.sum("_gap").over(by_day))
+               .groupBy("campaign_id", "customer_id", "_period")
+               .agg(F.min("response_date").alias("_from"),
+                    F.date_add(F.max("response_date"), window_days).alias("_to"))
+               .withColumnRenamed("customer_id", "_customer"))
+    o = current_orders(orders, ["customer_id", "order_date"]).filter(
+        F.col("order_date").isNotNull() & F.col("customer_id").isNotNull())
     value = (unique_lines(lines, ["order_id", "net_amount"]).groupBy("order_id")
              .agg(F.sum("net_amount").alias("_value")))
-    return (hits.join(value, "order_id", "left").groupBy("campaign_id")
-                .agg(F.count(F.lit(1)).alias("attributed_orders"),
-                     F.count_distinct("customer_id").alias("attributed_customers"),
+    days = (o.join(value.hint("merge"), "order_id", "left").groupBy("customer_id", "order_date")
+            .agg(F.count(F.lit(1)).alias("_orders"), F.sum("_value").alias("_value")))
+    inside = F.col("order_date").between(F.col("_from"), F.col("_to"))
+    hits = days.join(periods.hint("merge"), (F.col("customer_id") == F.col("_customer")) & inside)
+    return (hits.groupBy("campaign_id", "customer_id")
+                .agg(F.sum("_orders").alias("_orders"), F.sum("_value").alias("_value"))
+                .groupBy("campaign_id")
+                .agg(F.sum("_orders").alias("attributed_orders"),
+                     F.count(F.lit(1)).alias("attributed_customers"),
                      F.sum("_value").cast("decimal(20,2)").alias("attributed_revenue")))
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
+from decimal import Decimal
 
 import pytest
 
@@ -29,6 +31,28 @@ def test_matches_reference_sql(spark, sf01, odd, name, job, sql):
         assert_same_rows(job(spark, base), duck(base, sql))
 
 
+def test_days_that_several_responses_cover_attribute_an_order_once(spark):
+    at = dt.datetime(2025, 6, 1)
+    responses = spark.createDataFrame(
+        [("A", "C1", dt.date(2025, 1, 1)), ("A", "C1", dt.date(2025, 1, 20)), ("A", "C1", dt.date(2025, 4, 1)),
+         ("B", "C1", dt.date(2025, 1, 25)), ("B", "C1", None)],
+        "campaign_id string, customer_id string, response_date date")
+    orders = spark.createDataFrame(
+        [("O1", "C1", dt.date(2025, 1, 25), at), ("O2", "C1", dt.date(2025, 2, 19), at),
+         ("O3", "C1", dt.date(2025, 2, 20), at), ("O4", "C1", dt.date(2025, 5, 1), at),
+         ("O5", "C1", dt.date(2025, 3, 31), at), ("O6", "C2", dt.date(2025, 1, 25), at)],
+        "order_id string, customer_id string, order_date date, updated_at timestamp")
+    lines = spark.createDataFrame(
+        [(f"L{i}", f"O{i}", Decimal(10 ** i)) for i in (1, 2, 3, 4, 5, 6)],
+        "order_line_id string, order_id string, net_amount decimal(12,2)")
+    revenue = campaigns.campaign_attributed_revenue(responses, orders, lines)
+    assert {tuple(r) for r in revenue.collect()} == {
+        ("A", 3, 1, Decimal("10110.00")), ("B", 3, 1, Decimal("1110.00"))}
+    # the broadcast of a side of the join would grow with the responses
+    plan = revenue._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def _rank_ok(values, estimate, q, tol):
     """The estimate is an observed value whose rank range (ties span several ranks) comes within
     ``tol`` of the quantile ``q``."""
