@@ -4,6 +4,9 @@
 ``row_number() = 1`` over a key window so that Spark inserts a partial group limit before the
 shuffle: superseded versions are dropped map-side and only one row per key and input partition
 crosses the network.
+
+``one_per_key`` shuffles first, as almost every row has a key of its own: looking for repeats in each
+input file would hold nearly the whole file in memory and find few.
 """
 
 from __future__ import annotations
@@ -34,7 +37,7 @@ def one_per_key(df: DataFrame, key: str | list[str]) -> DataFrame:
     missing = [k for k in keys if k not in df.columns]
     if missing:
         raise ValueError(f"key columns {missing} are not in the frame")
-    return df.distinct()
+    return df.repartition(*df.columns).distinct()
 
 
 def with_next_version(df: DataFrame, key: str, order_col: str = "updated_at",
