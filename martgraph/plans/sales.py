@@ -51,10 +51,14 @@ def sales(orders: DataFrame, lines: DataFrame, order_columns: list[str] | None =
 # ----------------------------------------------------------------------------- relationship tables
 
 def customer_product(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """How often (distinct orders) and how recently each customer bought each product."""
-    s = sales(orders, lines, ["customer_id", "order_date"], ["product_id"])
+    """How often (distinct orders) and how recently each customer bought each product.
+
+    Lines are reduced to one row per order and product first, so that orders need no distinct count.
+    """
+    bought = one_per_key(lines.select("order_id", "product_id"), ["order_id", "product_id"])
+    s = bought.join(current_orders(orders, ["customer_id", "order_date"]), "order_id")
     return (s.groupBy("customer_id", "product_id")
-             .agg(F.count_distinct("order_id").alias("order_count"),
+             .agg(F.count(F.lit(1)).alias("order_count"),
                   F.max("order_date").alias("last_purchase_date")))
 
 

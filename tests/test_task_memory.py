@@ -35,3 +35,8 @@ def test_one_per_key_drops_repeats_and_keeps_nulls(spark):
     rows = [("a", 1), ("a", 1), ("b", None), ("b", None), (None, 2)]
     found = one_per_key(spark.createDataFrame(rows, "key string, x int"), "key")
     assert sorted(map(tuple, found.collect()), key=str) == sorted(set(rows), key=str)
+
+
+def test_orders_of_a_pair_need_no_distinct_count(spark, sf001):
+    feeds = Feeds(spark, sf001)
+    assert not any("distinct" in x for x in plan_of(customer_product(feeds.customer_orders, feeds.order_lines)))
