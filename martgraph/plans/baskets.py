@@ -11,13 +11,15 @@ from __future__ import annotations
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from martgraph.operators.versions import one_per_key
 from martgraph.plans.sales import unique_lines
 from martgraph.sources.tables import Feeds
 
 
 def basket_items(lines: DataFrame) -> DataFrame:
     """Distinct (order_id, product_id) over lines, one per ``order_line_id``."""
-    return unique_lines(lines, ["order_id", "product_id"]).select("order_id", "product_id").distinct()
+    items = unique_lines(lines, ["order_id", "product_id"]).select("order_id", "product_id")
+    return one_per_key(items, ["order_id", "product_id"])
 
 
 def product_pair_cooccurrence(lines: DataFrame, min_orders: int = 5) -> DataFrame:

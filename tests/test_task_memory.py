@@ -40,3 +40,8 @@ def test_one_per_key_drops_repeats_and_keeps_nulls(spark):
 def test_orders_of_a_pair_need_no_distinct_count(spark, sf001):
     feeds = Feeds(spark, sf001)
     assert not any("distinct" in x for x in plan_of(customer_product(feeds.customer_orders, feeds.order_lines)))
+
+
+def test_repeats_in_a_basket_are_dropped_after_their_own_shuffle(spark, sf001):
+    steps = "\n".join(plan_of(basket_items(Feeds(spark, sf001).order_lines))).split("Exchange")
+    assert max(x.count("Aggregate") for x in steps) == 2
