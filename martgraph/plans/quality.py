@@ -66,13 +66,16 @@ def orphan_order_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def mart_orphan_report(feeds: Feeds) -> DataFrame:
-    """Every dangling reference: (child_table, fk_column, parent_table, orphan_key, child_rows)."""
+    """Every dangling reference: (child_table, fk_column, parent_table, orphan_key, child_rows).
+
+    Only rows without a parent are counted by key, so no task holds all keys of its part of a feed.
+    """
     frames = []
     for child, col, parent, pkey in FEED_LINKS:
-        counts = (feeds.table(child).filter(F.col(col).isNotNull())
-                  .groupBy(F.col(col).alias("orphan_key")).agg(F.count(F.lit(1)).alias("child_rows")))
-        parents = feeds.table(parent).select(F.col(pkey).alias("orphan_key")).distinct()
-        frames.append(counts.join(parents, "orphan_key", "left_anti").select(
+        keys = feeds.table(child).filter(F.col(col).isNotNull()).select(F.col(col).alias("orphan_key"))
+        parents = feeds.table(parent).select(F.col(pkey).alias("orphan_key"))
+        orphans = keys.join(parents, "orphan_key", "left_anti")
+        frames.append(orphans.groupBy("orphan_key").agg(F.count(F.lit(1)).alias("child_rows")).select(
             F.lit(child).alias("child_table"), F.lit(col).alias("fk_column"),
             F.lit(parent).alias("parent_table"), "orphan_key", "child_rows"))
     return _union(frames)

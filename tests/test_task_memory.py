@@ -6,6 +6,7 @@ import pytest
 
 from martgraph.operators.versions import one_per_key
 from martgraph.plans.baskets import basket_items
+from martgraph.plans.quality import mart_orphan_report
 from martgraph.plans.sales import customer_product, product_region
 from martgraph.sources.tables import Feeds
 
@@ -37,6 +38,11 @@ def test_one_per_key_drops_repeats_and_keeps_nulls(spark):
     assert sorted(map(tuple, found.collect()), key=str) == sorted(set(rows), key=str)
 
 
+def test_orphans_are_found_before_keys_are_counted(spark, sf001):
+    steps = steps_at_scans(plan_of(mart_orphan_report(Feeds(spark, sf001))), "_id")
+    assert len(steps) == 20 and not any("Aggregate" in x for x in steps)
+
+
 def test_orders_of_a_pair_need_no_distinct_count(spark, sf001):
     feeds = Feeds(spark, sf001)
     assert not any("distinct" in x for x in plan_of(customer_product(feeds.customer_orders, feeds.order_lines)))
