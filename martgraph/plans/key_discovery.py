@@ -1,6 +1,7 @@
 """Foreign keys found in the data: which key columns hold values of which table's own key.
 
 Every distinct value is grouped once with all columns that hold it, so no two columns are joined with each other.
+Columns go by their numbers until the end, as a row is kept for every distinct value of each.
 """
 
 from __future__ import annotations
@@ -21,24 +22,28 @@ def discover_foreign_keys(tables: dict[str, DataFrame], min_coverage: float = MI
     Key columns are those whose name ends with ``_id``; a table's own key is its first column. Values compare
     as text; rows with NULL don't count.
     """
+    keys = [(name, c) for name, table in tables.items() for c in table.columns if c.endswith("_id")]
+    own = [i for i, (name, c) in enumerate(keys) if c == tables[name].columns[0]]
 
     def held(name: str, table: DataFrame) -> DataFrame:
-        columns = [F.struct(F.lit(name).alias("table"), F.lit(c).alias("column"), F.lit(c == table.columns[0]).alias("own"),
-                            F.col(c).cast("string").alias("value"))
-                   for c in table.columns if c.endswith("_id") or c == table.columns[0]]
+        columns = [F.struct(F.lit(i).alias("key"), F.col(c).cast("string").alias("value"))
+                   for i, (owner, c) in enumerate(keys) if owner == name]
         return table.select(F.explode(F.array(*columns)).alias("x")).select("x.*").filter("value is not null")
 
-    holders = (reduce(DataFrame.unionByName, [held(name, table) for name, table in tables.items()])
-               .groupBy("value", "table", "column", "own").agg(F.count(F.lit(1)).alias("n"))
-               .groupBy("value").agg(F.collect_list(F.struct("table", "column", "own", "n")).alias("held_by")))
-    children = holders.select(F.explode("held_by").alias("child"), "held_by").filter(F.col("child.column").endswith("_id"))
+    holders = (reduce(DataFrame.unionByName, [held(name, tables[name]) for name in dict.fromkeys(x for x, _ in keys)])
+               .groupBy("value", "key").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("value").agg(F.collect_list(F.struct("key", "n")).alias("held_by")))
     # the row without a parent counts all of a child's values
-    parents = F.concat(F.array(F.lit(None).cast(holders.schema["held_by"].dataType.elementType)),
-                       F.filter("held_by", lambda x: x["own"] & x["column"].endswith("_id")))
-    counts = (children.select("child", F.explode(parents).alias("parent"))
-              .groupBy(F.col("child.table").alias("child_table"), F.col("child.column").alias("child_column"),
-                       F.col("parent.table").alias("parent_table"), F.col("parent.column").alias("parent_column"))
-              .agg(F.sum("child.n").alias("matched_rows")))
+    parents = F.concat(F.array(F.lit(None).cast("int")),
+                       F.transform(F.filter("held_by", lambda x: x["key"].isin(own)), lambda x: x["key"]))
+    names = F.array(*[F.struct(F.lit(name).alias("table"), F.lit(c).alias("column")) for name, c in keys])
+    counts = (holders.select(F.explode("held_by").alias("child"), parents.alias("parents"))
+              .select("child", F.explode("parents").alias("parent"))
+              .groupBy("child.key", "parent").agg(F.sum("child.n").alias("matched_rows"))
+              .select(F.get(names, "key").alias("child"), F.get(names, "parent").alias("parent"), "matched_rows")
+              .select(F.col("child.table").alias("child_table"), F.col("child.column").alias("child_column"),
+                      F.col("parent.table").alias("parent_table"), F.col("parent.column").alias("parent_column"),
+                      "matched_rows"))
     rows = counts.filter("parent_table is null").select("child_table", "child_column",
                                                         F.col("matched_rows").alias("child_rows"))
     itself = (F.col("child_table") == F.col("parent_table")) & (F.col("child_column") == F.col("parent_column"))

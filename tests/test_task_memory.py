@@ -6,6 +6,7 @@ import pytest
 
 from martgraph.operators.versions import one_per_key
 from martgraph.plans.baskets import basket_items
+from martgraph.plans.key_discovery import discover_foreign_keys
 from martgraph.plans.quality import mart_orphan_report
 from martgraph.plans.sales import customer_product, product_region
 from martgraph.sources.tables import Feeds
@@ -43,6 +44,15 @@ def test_orphans_are_found_before_keys_are_counted(spark, sf001):
     assert len(steps) == 20 and not any("Aggregate" in x for x in steps)
 
 
+def test_keys_are_grouped_by_number(spark):
+    tables = {"parents": spark.createDataFrame([("x",), ("y",)], "parent_id string"),
+              "children": spark.createDataFrame([("1", "x"), ("2", "x"), ("3", None)], "child_id string, owner_id string")}
+    found = discover_foreign_keys(tables)
+    assert [tuple(r) for r in found.collect()] == [("children", "owner_id", "parents", "parent_id", 2, 2, 1.0, False)]
+    grouped = [x for x in plan_of(found) if "Aggregate" in x and "value" in x]
+    assert grouped and not any("table" in x for x in grouped)
+
+
 def test_orders_of_a_pair_need_no_distinct_count(spark, sf001):
     feeds = Feeds(spark, sf001)
     assert not any("distinct" in x for x in plan_of(customer_product(feeds.customer_orders, feeds.order_lines)))
