@@ -7,6 +7,7 @@ import pytest
 from martgraph.operators.versions import one_per_key
 from martgraph.plans.baskets import basket_items
 from martgraph.plans.key_discovery import discover_foreign_keys
+from martgraph.plans.models import return_propensity_job
 from martgraph.plans.quality import mart_orphan_report
 from martgraph.plans.sales import customer_product, product_region
 from martgraph.sources.tables import Feeds
@@ -53,6 +54,10 @@ def test_keys_are_grouped_by_number(spark):
     assert grouped and not any("table" in x for x in grouped)
 
 
+def test_return_scores_read_finished_examples(spark, sf001):
+    assert not any("Join" in x or "Exchange" in x for x in plan_of(return_propensity_job(spark, sf001)))
+
+
 def test_orders_of_a_pair_need_no_distinct_count(spark, sf001):
     feeds = Feeds(spark, sf001)
     assert not any("distinct" in x for x in plan_of(customer_product(feeds.customer_orders, feeds.order_lines)))
