@@ -6,6 +6,7 @@ import pytest
 
 from martgraph.operators.versions import one_per_key
 from martgraph.plans.baskets import basket_items
+from martgraph.plans.communities import _join_best
 from martgraph.plans.key_discovery import discover_foreign_keys
 from martgraph.plans.models import return_propensity_job
 from martgraph.plans.quality import mart_orphan_report
@@ -58,6 +59,15 @@ def test_return_scores_read_finished_examples(spark, sf001):
     assert not any("Join" in x or "Exchange" in x for x in plan_of(return_propensity_job(spark, sf001)))
 
 
+def test_a_turn_of_communities_reads_links_once(spark):
+    links = spark.createDataFrame([(1, 2, 3)], "customer long, product long, weight long").checkpoint()
+    labels = spark.createDataFrame([(0, 2, 2)], "attempt int, product long, label long")
+    degrees = {x: spark.createDataFrame([(i, 3)], f"{x} long, degree long") for i, x in ((1, "customer"), (2, "product"))}
+    best = _join_best(links, "customer", "product", labels, degrees, 3)
+    assert sum("ExistingRDD" in x and "weight" in x for x in plan_of(best)) == 1
+    assert [tuple(r) for r in best.collect()] == [(0, 1, 2)]
+
+
 def test_orders_of_a_pair_need_no_distinct_count(spark, sf001):
     feeds = Feeds(spark, sf001)
     assert not any("distinct" in x for x in plan_of(customer_product(feeds.customer_orders, feeds.order_lines)))
