@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from martgraph.operators.versions import one_per_key
+from martgraph.plans import entity_retrieval
 from martgraph.plans.baskets import basket_items
 from martgraph.plans.communities import _join_best
 from martgraph.plans.key_discovery import discover_foreign_keys
@@ -68,6 +69,19 @@ def test_a_turn_of_communities_reads_links_once(spark):
     assert [tuple(r) for r in best.collect()] == [(0, 1, 2)]
 
 
+def test_a_hub_is_split_and_many_questions_share_rounds(spark, monkeypatch):
+    monkeypatch.setattr(entity_retrieval, "NEIGHBOURS", 16)
+    monkeypatch.setattr(entity_retrieval, "TOGETHER", 2)
+    edges = spark.createDataFrame([("hub", f"n{i}") for i in range(200)], "src string, dst string")
+    _, links = entity_retrieval._neighbours(edges)
+    sizes = [len(r.others) for r in links.collect()]
+    assert sum(sizes) == 400 and max(sizes) < 50
+    starts = spark.createDataFrame([(f"q{i}", "hub") for i in range(3)], "question string, node_id string")
+    scores = {(r.question, r.node_id): r.score for r in entity_retrieval.walk_scores(edges, starts).collect()}
+    assert len(scores) == 3 * 201
+    assert all(abs(x - (2 / 3 if node == "hub" else 1 / 600)) < 1e-10 for (_, node), x in scores.items())
+
+
 def test_orders_of_a_pair_need_no_distinct_count(spark, sf001):
     feeds = Feeds(spark, sf001)
     assert not any("distinct" in x for x in plan_of(customer_product(feeds.customer_orders, feeds.order_lines)))
