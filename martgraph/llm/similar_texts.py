@@ -16,6 +16,7 @@ the threshold share one of them. Relations between sets keep it short:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,9 @@ ORDERED_SHINGLES = 1 << 19
 FREQUENT_IN_TASK = 4
 #: Most shingles for each 64-bit word of a set's parity sketch.
 SHINGLES_PER_WORD = 32
+#: The index is built in so many parts, by token, one after the other. Most entries have a token of their own and
+#: are dropped after the shuffle, so only one part of them is on disk at a time.
+INDEX_PARTS = 2
 
 WHOLE_SET, COPY = -1, -2
 
@@ -85,18 +89,19 @@ def parity_sketches(sizes: np.ndarray, rows: np.ndarray, hashes: np.ndarray) ->
     return lengths, sketches
 
 
-def _index_entries(docs: DataFrame) -> DataFrame:
-    """Index entries (token, doc_id, size_and_place, hub, sketch) of every text.
+def _index_entries(docs: DataFrame) -> list[DataFrame]:
+    """Index entries (token, doc_id, size_and_place, hub, sketch) of every text, in parts that share no token.
 
     Place counts a set's shingles from the rarest; it shares a number with the set's size, as most of what
     is shuffled are these entries. One entry per text stands for its whole set. Only that has a sketch and a
-    hub, the first text of the task with the same set.
+    hub, the first text of the task with the same set. Only first texts have further entries. If ``docs`` returns
+    its rows in another order for each part, these can be different copies, so all copies have sketches.
     """
     frequent = frequent_shingles(docs)
     by_value = np.argsort(frequent)
     shared = docs.sparkSession.sparkContext.broadcast((frequent[by_value], by_value.astype(np.uint64)))
 
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def index(batches: Iterator[pa.RecordBatch], part: int) -> Iterator[pa.RecordBatch]:
         values, places = shared.value
         seen: dict[tuple[int, int], int] = {}
         for batch in batches:
@@ -121,19 +126,21 @@ def _index_entries(docs: DataFrame) -> DataFrame:
                 prefix = sizes - (sizes * SIMILARITY + 99) // 100 + 1
                 use = first[rows] & (place < prefix[rows])
                 token = np.concatenate([keys, hashes[use]]).view(np.int64)
-                lengths, sketches = parity_sketches(sizes * first, rows[first[rows]], hashes[first[rows]])
+                lengths, sketches = parity_sketches(sizes, rows, hashes)
                 alone = np.arange(len(token)) >= len(ids)
                 ends = np.cumsum(np.concatenate([[0], lengths, np.zeros(use.sum(), np.int64)])).astype(np.int32)
                 size = np.concatenate([sizes, sizes[rows[use]]])
                 at_place = np.concatenate([np.where(first, WHOLE_SET, COPY), place[use]])
-                yield pa.RecordBatch.from_arrays(
+                entries = pa.RecordBatch.from_arrays(
                     [pa.array(token), pa.array(np.concatenate([ids, ids[rows[use]]])), pa.array((at_place << 32) | size),
                      pa.array(np.append(copy_of, np.zeros(use.sum(), np.int64)), mask=alone),
                      pa.ListArray.from_arrays(pa.array(ends), pa.array(sketches.view(np.int64)), mask=pa.array(alone))],
                     names=["token", "doc_id", "size_and_place", "hub", "sketch"])
+                yield entries.filter(pa.array(token % INDEX_PARTS == part))
 
-    return docs.select("doc_id", "text").mapInArrow(
-        index, "token long, doc_id long, size_and_place long, hub long, sketch array<long>")
+    return [docs.select("doc_id", "text").mapInArrow(
+        partial(index, part=part), "token long, doc_id long, size_and_place long, hub long, sketch array<long>")
+        for part in range(INDEX_PARTS)]
 
 
 def _unpacked(size_and_place: Column) -> tuple[Column, Column]:
@@ -232,20 +239,20 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     of_list = Window.partitionBy("token")
     packed = F.col("size_and_place")
-    entries = stored(
-        _index_entries(docs)
-        .withColumn("first", F.min(F.when(packed >= WHOLE_SET << 32, F.struct("doc_id", "size_and_place"))).over(of_list))
+    entries = reduce(DataFrame.unionByName, [stored(
+        part.withColumn("first", F.min(F.when(packed >= WHOLE_SET << 32, F.struct("doc_id", "size_and_place"))).over(of_list))
         .withColumn("last", F.max("doc_id").over(of_list))
         .select("token", "doc_id", *_unpacked(packed), "hub", "sketch", "last",
                 F.struct("first.doc_id", *_unpacked(F.col("first.size_and_place"))).alias("first"))
         .filter((F.col("place") < 0) | (F.col("first.doc_id") < F.col("last"))), "shingle_index")
+        for part in _index_entries(docs)])
     texts = entries.filter("place < 0")
     filled = texts.filter("size > 0")
     copies = (filled.select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
               .unionByName(filled.filter(F.col("place") == WHOLE_SET)
                            .select(F.col("doc_id").alias("a"), F.col("first.doc_id").alias("b")))
               .filter("a <> b"))
-    sketches = filled.filter(F.col("place") == WHOLE_SET).select("doc_id", "sketch")
+    sketches = filled.select("doc_id", "sketch")
     lists = entries.filter("place >= 0")
 
     to_hub = (lists.filter(F.col("doc_id") != F.col("first.doc_id"))

@@ -76,6 +76,13 @@ def test_similar_texts(docs, texts, empty):
     assert similar_texts.similar_texts(empty).count() == 0
 
 
+def test_similarity_index_is_shuffled_in_parts(docs, texts):
+    parts = [part.select("token").collect() for part in similar_texts._index_entries(docs)]
+    total = sum(map(len, parts))
+    assert max(map(len, parts)) < 0.6 * total
+    assert sum(len(set(part)) for part in parts) == len({row for part in parts for row in part})
+
+
 def test_repeated_bytes(docs, texts, empty):
     seen, expected = set(), {}
     for i, text in sorted(texts.items()):
