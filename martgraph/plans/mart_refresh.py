@@ -16,7 +16,7 @@ import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, functions as F, types as T
 
 from martgraph.operators.storage import read_or_empty
 from martgraph.operators.versions import latest_by_key
@@ -31,6 +31,8 @@ STEPS = [["regions", "product_taxonomy", "competitors", "campaigns", "shipments"
          ["orders", "campaign_responses"], ["order_lines"], ["returns"]]
 #: After so many folders of changes, a run writes the whole table, and readers start from there.
 CHANGES_BEFORE_REWRITE = 8
+#: So many lost parents at most are sent to every task, which spares their children a shuffle.
+BROADCAST_KEYS = 500_000
 
 LOADED, QUARANTINED, ABSENT = "loaded", "quarantined", "absent"
 _COUNTS = ["rows_loaded", "rows_quarantined", "added", "changed", "removed"]
@@ -49,6 +51,25 @@ def _state_schema(table: str) -> T.StructType:
                          T.StructField("after", T.StringType())])
 
 
+def _never_null(key: str) -> Column:
+    """The key as text that is equal for null keys too.
+
+    Finding the latest rows and joining them by the same column takes one shuffle; a null-safe join takes another.
+    """
+    return F.coalesce(F.concat(F.lit("="), F.col(key)), F.lit(""))
+
+
+class ListedFeeds(Feeds):
+    """Feeds whose files are listed once, so that every run sees the same rows."""
+
+    def __init__(self, spark: SparkSession, base_dir: str):
+        super().__init__(spark, base_dir)
+        self.tables = {x: super(ListedFeeds, self).table(x) for x in MART_FEEDS.values()}
+
+    def table(self, name: str) -> DataFrame:
+        return self.tables[name]
+
+
 class StoredMart:
     """The eleven mart tables at ``root``; one run at a time may write to it."""
 
@@ -68,13 +89,15 @@ class StoredMart:
         return (self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
                 .parquet(*(f"{self.root}/{table}/{x.folder}" for x in steps)).select(*schema.names))
 
-    def _rows(self, table: str, steps: list[Row]) -> DataFrame:
-        """Each key's latest stored row after the logged ``steps``."""
+    def _rows(self, table: str, steps: list[Row], never_null: bool = False) -> DataFrame:
+        """Each key's latest stored row after the logged ``steps``; ``never_null`` adds ``_key`` and deals rows by it."""
         steps = sorted((x for x in steps if x.table_name == table), key=lambda x: x.run)
         whole = max((i for i, x in enumerate(steps) if x.whole), default=0)
-        rows = self._read(table, steps[whole:])
+        rows, key = self._read(table, steps[whole:]), mart_schema(table).names[0]
+        if never_null:
+            rows, key = rows.withColumn("_key", _never_null(key)), "_key"
         if len(steps) - whole > 1:
-            rows = latest_by_key(rows, mart_schema(table).names[0], "run")
+            rows = latest_by_key(rows, key, "run")
         return rows.filter(F.col("after") != ABSENT)
 
     def table(self, table: str) -> DataFrame:
@@ -110,7 +133,8 @@ class StoredMart:
         own = sorted((x for x in steps if x.table_name == table), key=lambda x: x.run)
         since_whole = next((i for i, x in enumerate(reversed(own)) if x.whole), len(own))
         whole = not own or since_whole >= CHANGES_BEFORE_REWRITE
-        rows = self._judged(feeds, table, run, cut_off, own[-1].cut_off if own and delay else None, delay, steps)
+        last_cut_off = own[-1].cut_off if own and delay is not None else None
+        rows = self._judged(feeds, table, run, cut_off, last_cut_off, delay, steps, whole)
         if not whole:
             rows = rows.filter("touched")
         seen = Observation()
@@ -133,8 +157,12 @@ class StoredMart:
         return Row(*_LOG.names)(run, table, cut_off, folder, whole, *(counts[x] for x in _COUNTS))
 
     def _judged(self, feeds: Feeds, table: str, run: int, cut_off: dt.datetime | None,
-                last_cut_off: dt.datetime | None, delay: dt.timedelta | None, steps: list[Row]) -> DataFrame:
-        """Every current row with its standing before and after the run, and whether anything about it changed."""
+                last_cut_off: dt.datetime | None, delay: dt.timedelta | None, steps: list[Row],
+                whole: bool) -> DataFrame:
+        """Current rows with their standing before and after the run, and whether anything about them changed.
+
+        Unless the ``whole`` table is asked for, rows that the run can't change are left out.
+        """
         names = mart_schema(table).names
         feed = feeds.table(MART_FEEDS[table])
         versioned = "updated_at" in feed.columns
@@ -142,15 +170,16 @@ class StoredMart:
             if cut_off:
                 feed = feed.filter(F.col("updated_at") < F.lit(cut_off))
             if last_cut_off:
-                feed = feed.filter(F.col("updated_at") >= F.lit(last_cut_off - delay))
-            taken = latest_by_key(feed, names[0])
+                feed = feed.filter((F.col("updated_at") >= F.lit(last_cut_off - delay)) | F.col("updated_at").isNull())
+            taken = latest_by_key(feed.withColumn("_key", _never_null(names[0])), "_key")
         else:
-            taken = feed.dropDuplicates([names[0]]).withColumn("updated_at", F.lit(None).cast("timestamp"))
-        taken = taken.select(F.struct(*names).alias("new"), F.col("updated_at").alias("new_at"))
-        stored = self._rows(table, steps).select(
-            F.struct(*names).alias("old"), F.col("updated_at").alias("old_at"), F.col("after").alias("before"),
+            taken = (feed.withColumn("_key", _never_null(names[0])).dropDuplicates(["_key"])
+                     .withColumn("updated_at", F.lit(None).cast("timestamp")))
+        taken = taken.select("_key", F.struct(*names).alias("new"), F.col("updated_at").alias("new_at"))
+        stored = self._rows(table, steps, never_null=True).select(
+            "_key", F.struct(*names).alias("old"), F.col("updated_at").alias("old_at"), F.col("after").alias("before"),
             F.col("failed_rules").alias("old_rules"))
-        both = taken.join(stored, F.col(f"new.{names[0]}").eqNullSafe(F.col(f"old.{names[0]}")), "full_outer")
+        both = taken.join(stored, "_key", "full_outer")
         known, offered = F.col("before").isNotNull(), F.col("new").isNotNull()
         other = F.col("new_at") > F.col("old_at") if versioned else ~F.col("new").eqNullSafe(F.col("old"))
         rows = (both.withColumn("fresh", offered & (~known | other))
@@ -162,7 +191,10 @@ class StoredMart:
                         F.lit(run).alias("run")))
 
         parents = {parent for child, _, parent, _ in DECLARED_FOREIGN_KEYS if child == table}
-        rows = with_failed_rules(self._to_judge(rows, table, run, steps), table,
+        rows = self._to_judge(rows, table, run, steps)
+        if not whole:
+            rows = rows.filter("judge or gone")
+        rows = with_failed_rules(rows, table,
                                  {x: self._rows(x, steps).filter(F.col("after") == LOADED) for x in parents})
         rules = F.when(F.col("judge"), F.col("_failed")).otherwise(F.col("old_rules"))
         return (rows.withColumn("failed_rules", rules)
@@ -172,17 +204,22 @@ class StoredMart:
                             | ~F.col("failed_rules").eqNullSafe(F.col("old_rules"))))
 
     def _to_judge(self, rows: DataFrame, table: str, run: int, steps: list[Row]) -> DataFrame:
-        """Adds ``judge``: whether the row is new or points to a parent that this run loaded or dropped."""
+        """Adds ``judge``: whether the row is new or may have gained or lost a parent in this run.
+
+        Only quarantined rows can have waited for a parent, so the others are compared with lost parents only.
+        """
         judge = F.col("fresh")
         for child, column, parent, key in DECLARED_FOREIGN_KEYS:
             step = next((x for x in steps if (x.run, x.table_name) == (run, parent)), None)
             if child != table or not step.added + step.removed:
                 continue
-            moved = (self._read(parent, [step])
-                     .filter((F.col("before") == LOADED) != (F.col("after") == LOADED))
-                     .select(F.col(key).alias(f"_moved_{column}")))
-            rows = rows.join(moved, F.col(column) == F.col(f"_moved_{column}"), "left")
-            judge = judge | F.col(f"_moved_{column}").isNotNull()
+            judge = judge | (F.col("before") == QUARANTINED)
+            if step.removed:
+                lost = (self._read(parent, [step]).filter((F.col("before") == LOADED) & (F.col("after") != LOADED))
+                        .select(F.col(key).alias(f"_lost_{column}")))
+                rows = rows.join(F.broadcast(lost) if step.removed <= BROADCAST_KEYS else lost,
+                                 F.col(column) == F.col(f"_lost_{column}"), "left")
+                judge = judge | F.col(f"_lost_{column}").isNotNull()
         return rows.withColumn("judge", judge)
 
 
@@ -192,11 +229,14 @@ def refresh_sales_mart_job(spark: SparkSession, base_dir: str, root: str | None
                            cut_offs: list[dt.datetime | None] | None = None) -> DataFrame:
     """Refreshes the stored mart once for each cut-off and returns what every run changed, by table.
 
-    With a ``root`` kept between calls, runs that are complete are not repeated.
+    With a ``root`` kept between calls, runs that are complete are not repeated. A run that follows one of this
+    call reads only what was written since that one's cut-off, as both see the same files.
     """
     mart = StoredMart(spark, root or new_run_dir(spark, "stored_mart"))
+    feeds = ListedFeeds(spark, base_dir)
+    earlier = {x.run for x in mart.log().select("run").distinct().collect()}
     for run, cut_off in enumerate(cut_offs or CUT_OFFS, 1):
-        mart.refresh(Feeds(spark, base_dir), run, cut_off)
+        mart.refresh(feeds, run, cut_off, dt.timedelta(0) if run > 1 and run - 1 not in earlier else None)
     return mart.log().select("run", "table_name", "rows_loaded", "rows_quarantined", "added", "changed", "removed")
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martgraph.plans import mart_refresh
-from martgraph.plans.mart import LOAD_ORDER, load_sales_mart
+from martgraph.plans.mart import LOAD_ORDER, load_sales_mart, with_failed_rules
 from martgraph.plans.mart_refresh import StoredMart, refresh_sales_mart_job
 from martgraph.session import new_run_dir
 from martgraph.sources.schemas import mart_schema
@@ -78,3 +78,20 @@ def test_tables_equal_a_full_load_after_every_run(spark, sf001, monkeypatch):
     assert_equals_full_load(spark, mart, TakenFeeds(spark, sf001, late, ("product_taxonomy",)))
     mart.refresh(Feeds(spark, sf001), 3, None, dt.timedelta(days=1))
     assert_equals_full_load(spark, mart, Feeds(spark, sf001))
+
+
+def test_only_rows_that_a_run_can_change_are_compared_with_parents(spark, sf001, monkeypatch):
+    compared = {}
+
+    def count(rows, table, loaded):
+        compared[table] = rows.count()
+        return with_failed_rules(rows, table, loaded)
+
+    monkeypatch.setattr(mart_refresh, "with_failed_rules", count)
+    feeds, mart = Feeds(spark, sf001), StoredMart(spark, new_run_dir(spark, "test_refresh"))
+    cut_off = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
+    mart.refresh(feeds, 1, cut_off)
+    waiting = mart.quarantine("order_lines").count()
+    mart.refresh(feeds, 2, None, dt.timedelta(0))
+    new = feeds.order_lines.filter(F.col("updated_at") >= F.lit(cut_off)).select("order_line_id").distinct().count()
+    assert 0 < compared["order_lines"] <= new + waiting < mart.table("order_lines").count()
