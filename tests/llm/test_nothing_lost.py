@@ -32,6 +32,23 @@ def test_passage_whose_beginning_an_earlier_document_holds(spark):
     assert pairs <= found and all(a // 10 == b // 10 for a, b in found)
 
 
+def test_passage_whose_parts_many_other_documents_hold(spark):
+    rng = random.Random(8)
+    left, right = _words(rng, 32), _words(rng, 32)
+    # the two documents that hold both parts are neither the first nor the last ones with either
+    rows = {i: _words(rng, 20) + (left, right)[i % 2] + _words(rng, 20) for i in [*range(40), *range(100, 140)]}
+    rows[50] = _words(rng, 9) + left + right + _words(rng, 30)
+    rows[120] = _words(rng, 25) + left + ["edited"] + right + _words(rng, 5)
+    assert _found(spark, rows) == {(120, 25, 90, 50)}
+
+
+def test_repeated_word_with_a_common_edge(spark):
+    rng = random.Random(9)
+    rows = {i: _words(rng, 20) + ["na"] * 36 + _words(rng, 20) for i in range(12)}
+    rows[4][56:62] = rows[8][56:62] = _words(rng, 6)
+    assert _found(spark, rows) == {(8, 20, 62, 4)}
+
+
 def test_passage_that_stands_twice_in_one_document(spark):
     rng = random.Random(4)
     passage = _words(rng, 70)
